@@ -35,22 +35,26 @@ def cumulative_counts(
     groups = list(groups)
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
     cuts = _cut_points(counts, value, buckets)
-    if cuts:
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(value)))
-    else:
-        bucket = F.lit(0)
+    # bucket = number of cut points below the value (a sum of comparisons)
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (F.col(value) > F.lit(c)).cast("int")
     keyed = counts.withColumn("_bucket", bucket)
     totals = keyed.groupBy(*groups, "_bucket").agg(F.sum("n").alias("_bn"))
     # bucket totals: at most (groups x buckets) rows
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *groups,
-        "_bucket",
+        *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.col("_bucket").alias("_o_bucket"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bn").over(Window.partitionBy(*groups)).alias("total"),
     )
     within = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    joined = keyed.join(offsets, on=[*groups, "_bucket"], how="inner")
+    # NULL is a group of its own: group keys are matched null-safely
+    cond = F.col("_bucket") == F.col("_o_bucket")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = keyed.join(offsets, on=cond, how="inner")
     return joined.select(
         *groups,
         value,
