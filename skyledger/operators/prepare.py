@@ -51,31 +51,34 @@ def valid_salary(col):
     return col.isNotNull() & (col > 0)
 
 
-def impute_salary_median(member_rows: DataFrame) -> DataFrame:
-    """Missing or negative salaries replaced by the exact median of the
-    valid ones. The median is a one-row frame attached by a broadcast join on
-    a constant key (a one-row side, so its size is fixed)."""
+def salary_median(member_rows: DataFrame) -> float | None:
+    """Exact median of the valid salaries (mean of the two middle values for
+    an even count), computed distributed; only the number reaches the driver."""
     valid = member_rows.where(valid_salary(F.col("salary"))).select("salary")
-    median = exact_median(valid, "salary").select(F.lit(1).alias("_k"), "median")
+    return exact_median(valid, "salary").first()["median"]
+
+
+def impute_salary_median(member_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Missing or negative salaries replaced by the median of the valid ones;
+    ``salary_imputed`` marks the replaced ones. ``keep`` names further member
+    columns to carry along, so profiles need a single pass over members."""
+    median = salary_median(member_rows)
     ok = valid_salary(F.col("salary"))
-    return (
-        member_rows.select("loyalty_number", "salary", F.lit(1).alias("_k"))
-        .join(F.broadcast(median), on="_k", how="left")
-        .select(
-            "loyalty_number",
-            F.when(ok, F.col("salary")).otherwise(F.col("median")).alias("salary"),
-            (~F.coalesce(ok, F.lit(False))).alias("salary_imputed"),
-        )
+    return member_rows.select(
+        "loyalty_number",
+        *keep,
+        F.when(ok, F.col("salary")).otherwise(F.lit(median).cast("double")).alias("salary"),
+        (~F.coalesce(ok, F.lit(False))).alias("salary_imputed"),
     )
 
 
+PROFILE_COLUMNS = ("loyalty_card", "education", "gender", "marital_status", "province")
+
+
 def member_profiles(history: DataFrame) -> DataFrame:
     """Members with the attributes the joined dataset carries and the
-    imputed salary (one row per member)."""
-    mem = members(history)
-    imputed = impute_salary_median(mem)
-    attrs = mem.select("loyalty_number", "loyalty_card", "education", "gender", "marital_status", "province")
-    return attrs.join(imputed.select("loyalty_number", "salary"), on="loyalty_number", how="inner")
+    imputed salary (one row per member, one pass over the members)."""
+    return impute_salary_median(members(history), keep=PROFILE_COLUMNS).drop("salary_imputed")
 
 
 def month_quarters(calendar: DataFrame) -> DataFrame:
