@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import month_start
-from skyledger.operators.stats import exact_median
+from skyledger.operators.stats import median_value
 from skyledger.schemas import ACTIVITY_MEASURES
 
 ACTIVITY_KEY = ("loyalty_number", "year", "month")
@@ -55,7 +55,7 @@ def salary_median(member_rows: DataFrame) -> float | None:
     """Exact median of the valid salaries (mean of the two middle values for
     an even count), computed distributed; only the number reaches the driver."""
     valid = member_rows.where(valid_salary(F.col("salary"))).select("salary")
-    return exact_median(valid, "salary").first()["median"]
+    return median_value(valid, "salary")
 
 
 def impute_salary_median(member_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,10 +1,14 @@
 """Exact order statistics without funnelling a group into one task.
 
-Values are first reduced to (value, count) pairs by a two-phase aggregate, so
-a value held by a third of all rows is one row. The pairs are cut into
-value buckets at approximate quantiles; cumulative counts are a window
-inside each bucket plus an offset from the bucket totals. No window ever
-spans a whole group, and the driver only sees the bucket cut points.
+Per group: values are first reduced to (value, count) pairs by a two-phase
+aggregate, so a value held by a third of all rows is one row. The pairs are
+cut into value buckets at approximate quantiles; cumulative counts are a
+window inside each bucket plus an offset from the bucket totals. No window
+ever spans a whole group, and the driver only sees the bucket cut points.
+
+Whole table: :func:`select_ranks` brackets the wanted ranks with approximate
+quantiles and narrows the bracket until it holds at most ``max_values``
+distinct values; only those (value, count) pairs reach the driver.
 """
 
 from __future__ import annotations
@@ -86,3 +90,80 @@ def lower_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
     return cc.groupBy(*groups).agg(
         F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col(value))).alias("median")
     )
+
+
+def select_ranks(df: DataFrame, value: str, ranks: Sequence[int], max_values: int = 20000, accuracy: int = 10000) -> dict:
+    """Exact values at 1-based ``ranks`` of the non-NULL ``value`` column.
+
+    Adjacent ranks are selected together, others one by one. Each round is
+    one aggregate: while the bracket holds too many distinct values it is
+    narrowed with approximate quantiles whose rank error (at most
+    n / accuracy) is covered by a margin, so the wanted ranks never leave it;
+    the rows below the bracket are counted. The bracket shrinks by a factor
+    of about accuracy / 4 per round, so a handful of rounds suffices.
+    """
+    base = F.col(value)
+    rows = df.where(base.isNotNull()).select(base.alias("v"))
+    out: dict = {}
+    clusters: list[list[int]] = []
+    for r in sorted(set(int(r) for r in ranks)):
+        if clusters and r - clusters[-1][-1] <= 1:
+            clusters[-1].append(r)
+        else:
+            clusters.append([r])
+    for cluster in clusters:
+        out.update(_select_cluster(rows, cluster, max_values, accuracy))
+    return out
+
+
+def _value_counts_if_few(sub: DataFrame, max_values: int):
+    """The sorted (value, count) pairs of ``sub`` if there are at most
+    ``max_values`` of them, else None; never more than max_values + 1 rows
+    reach the driver."""
+    pairs = sub.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(max_values + 1).collect()
+    if len(pairs) > max_values:
+        return None
+    return sorted((row["v"], row["c"]) for row in pairs)
+
+
+def _pick(pairs, wanted: list[int], below: int) -> dict:
+    out, seen, i = {}, 0, 0
+    for v, c in pairs:
+        seen += c
+        while i < len(wanted) and wanted[i] <= seen:
+            out[wanted[i] + below] = v
+            i += 1
+    return out
+
+
+def _select_cluster(rows: DataFrame, ranks: list[int], max_values: int, accuracy: int) -> dict:
+    sub, below = rows, 0
+    for _ in range(16):
+        pairs = _value_counts_if_few(sub, max_values)
+        if pairs is not None:
+            return _pick(pairs, [r - below for r in ranks], below)
+        n = sub.count()
+        wanted = [r - below for r in ranks if 0 < r - below <= n]
+        if not wanted:
+            return {}
+        margin = 2.0 / accuracy
+        q_lo = max(0.0, (wanted[0] - 1) / n - margin)
+        q_hi = min(1.0, wanted[-1] / n + margin)
+        lo, hi = sub.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy).alias("b")).first()["b"]
+        below += int(sub.where(F.col("v") < F.lit(lo)).count())
+        sub = sub.where(F.col("v").between(F.lit(lo), F.lit(hi)))
+    raise RuntimeError("rank selection did not converge")
+
+
+def median_value(df: DataFrame, value: str, max_values: int = 20000):
+    """Exact median of a column (mean of the two middle values for an even
+    count); None when there are no values. One job when the column has at
+    most ``max_values`` distinct values."""
+    rows = df.where(F.col(value).isNotNull()).select(F.col(value).alias("v"))
+    pairs = _value_counts_if_few(rows, max_values)
+    n = sum(c for _, c in pairs) if pairs is not None else rows.count()
+    if n == 0:
+        return None
+    lo, hi = (n + 1) // 2, n // 2 + 1
+    picked = _pick(pairs, [lo, hi], 0) if pairs is not None else select_ranks(rows, "v", [lo, hi], max_values)
+    return (picked[lo] + picked[hi]) / 2.0

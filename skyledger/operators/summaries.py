@@ -93,26 +93,34 @@ def education_analysis(summary: DataFrame) -> DataFrame:
 def dataset_summary(
     summary: DataFrame, joined: DataFrame, calendar: DataFrame, activity: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """One-row run summary. Each figure is its own aggregate; the one-row
-    results are unioned and folded into a single row (no cross join)."""
+    """One-row run summary: one aggregate over the member summary, one over
+    the joined rows and a row count per raw table, folded into a single row
+    (the one-row results are unioned, not cross joined)."""
     from skyledger.operators.quality import scalars_row
 
+    members = summary.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_flights_lifetime").alias("flights"),
+        F.count_distinct("loyalty_card").alias("cards"),
+        F.count_distinct("education").alias("levels"),
+    )
+    periods = joined.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
     counts = scalars_row(
         {
-            "total_customers": summary.agg(F.count(F.lit(1))),
-            "total_flight_records": joined.agg(F.count(F.lit(1))),
-            "_flights": summary.agg(F.sum("total_flights_lifetime")),
-            "loyalty_card_types": summary.agg(F.count_distinct("loyalty_card")),
-            "education_levels": summary.agg(F.count_distinct("education")),
-            "time_periods": joined.select("year", "month").distinct().agg(F.count(F.lit(1))),
+            "total_customers": members.select("n"),
+            "_flights": members.select("flights"),
+            "loyalty_card_types": members.select("cards"),
+            "education_levels": members.select("levels"),
+            "total_flight_records": periods.agg(F.sum("rows")),
+            "time_periods": periods.agg(F.count(F.lit(1))),
             "calendar_records": calendar.agg(F.count(F.lit(1))),
             "flight_activity_records": activity.agg(F.count(F.lit(1))),
             "loyalty_history_records": history.agg(F.count(F.lit(1))),
         }
     )
     return counts.select(
-        "total_customers",
-        "total_flight_records",
+        F.coalesce("total_customers", F.lit(0)).alias("total_customers"),
+        F.coalesce("total_flight_records", F.lit(0)).alias("total_flight_records"),
         round_half_up(safe_ratio(F.col("_flights"), F.col("total_customers")), 2).alias("avg_flights_per_customer"),
         "loyalty_card_types",
         "education_levels",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import activity as act
 from skyledger.operators import approx, audits, churn, enrich, prepare, summaries
+from skyledger.session import cut_lineage
 from skyledger.sources.tables import Tables
 
 
@@ -52,12 +53,15 @@ def loyalty_card_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def education_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.education_analysis(build_customer_summary(spark, tables_dir))
+    """The member summary feeds three branches (figures, median cut points,
+    cumulative counts), so it is materialised once in the shared checkpoint
+    folder instead of being rebuilt from raw activity three times."""
+    return summaries.education_analysis(cut_lineage(build_customer_summary(spark, tables_dir)))
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    joined = prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar)
+    joined = cut_lineage(prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar))
     return summaries.dataset_summary(
         summaries.build_customer_summary(joined), joined, t.calendar, t.flight_activity, t.loyalty_history
     )

@@ -40,13 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and return the
+    written copy.
 
-    Survives executor loss, unlike a local checkpoint.
+    Later uses read the files (with pruning and pushdown) instead of
+    recomputing the plan, and a lost executor costs a re-read rather than a
+    re-run. Unlike an eager ``checkpoint()``, the plan is computed once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{run_folder(df.sparkSession, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def cluster_settings() -> dict[str, str]:

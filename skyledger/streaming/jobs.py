@@ -172,15 +172,6 @@ def run_incremental_upsert(
     cannot change a winner.
     """
     stream = activity_stream(spark, landing, files_per_batch)
-    quarantined = (
-        stream.where(F.col("loyalty_number").isNull())
-        .writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target_changes}/batch_id={batch_id}")
@@ -193,6 +184,16 @@ def run_incremental_upsert(
         .trigger(availableNow=True)
         .start()
     )
+    # the two queries share the source and run side by side
+    quarantined = (
+        stream.where(F.col("loyalty_number").isNull())
+        .writeStream.format("parquet")
+        .option("path", quarantine)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
     return _finish(quarantined), _finish(merged)
 
 

@@ -51,3 +51,20 @@ def test_single_and_empty_groups(spark):
     assert got == {"a": 5.0}
     empty = spark.createDataFrame([], "v double")
     assert exact_median(empty, "v").first()["median"] is None
+
+
+def test_select_ranks_narrows_to_exact_values(spark):
+    import random
+
+    rng = random.Random(7)
+    # a hot value held by a third of the rows, many distinct others
+    vals = [1000.0 if rng.random() < 0.33 else float(rng.randint(0, 10**6)) for _ in range(30000)]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
+    from skyledger.operators.stats import median_value, select_ranks
+
+    s = sorted(vals)
+    ranks = [1, 2, 15000, 15001, 29999, 30000]
+    got = select_ranks(df, "v", ranks, max_values=500)
+    assert got == {r: s[r - 1] for r in ranks}
+    assert median_value(df, "v") == statistics.median(vals)
+    assert median_value(df.where("v IS NULL"), "v") is None
