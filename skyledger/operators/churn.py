@@ -44,6 +44,31 @@ def active_customers(summary: DataFrame) -> DataFrame:
     )
 
 
+def project_customers(summary: DataFrame, with_salary: bool = False) -> DataFrame:
+    """The summary extract under the churn models' names and types:
+    customer_id, int flight count, distance, points and card (plus salary)."""
+    cols = [
+        F.col("loyalty_number").alias("customer_id"),
+        F.col("total_flights_lifetime").cast("int").alias("total_flights"),
+        F.col("total_distance_km").cast("double").alias("total_distance"),
+        F.col("total_points_earned").cast("double").alias("total_points"),
+        F.col("loyalty_card"),
+    ]
+    if with_salary:
+        cols.append(F.col("avg_salary").cast("double").alias("salary"))
+    return summary.select(*cols)
+
+
+def days_since(last_flight: Column, as_of) -> Column:
+    """Whole days from the last flight date to ``as_of``."""
+    return F.datediff(F.lit(as_of), last_flight)
+
+
+def months_since_days(days: Column) -> Column:
+    """Elapsed time as 30-day months, one decimal (not calendar months)."""
+    return F.round(days / F.lit(30.0), 1)
+
+
 def points_per_flight(points: Column, flights: Column, mode: str) -> Column:
     return round_mode(safe_ratio(points, flights), 2, mode)
 
@@ -129,7 +154,7 @@ def churn_rfm(
     """Recency / frequency / monetary churn model with four categories."""
     flights = F.col("total_flights_lifetime")
     last_flight = F.lit(model.last_flight_date)
-    days = F.datediff(F.lit(as_of), last_flight)
+    days = days_since(last_flight, as_of)
     ppf = points_per_flight(F.col("total_points_earned"), flights, model.rounding)
     score = rfm_score(days, flights, ppf, model)
     category = rfm_category(score, model)

@@ -2,12 +2,12 @@
 
 The batch does not measure retention: it assumes fixed shares of each month's
 customers are new and churned. The measured alternative is cohort retention
-in :mod:`skyledger.operators.cohorts`.
+in :func:`skyledger.operators.activity.cohort_retention`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import RetentionAssumptions
@@ -38,3 +38,10 @@ def monthly_retention(trends: DataFrame, assumptions: RetentionAssumptions = Ret
         round_mode((total_d - churned_d) / total_d * F.lit(100.0), 2, mode).alias("retention_rate"),
         round_mode(churned_d / total_d * F.lit(100.0), 2, mode).alias("churn_rate"),
     )
+
+
+def active_retention_rate(active: Column, total: Column) -> tuple[Column, Column]:
+    """Documented variant: retention = active / total x 100 and churn =
+    100 - retention (NULL when total is NULL or 0)."""
+    retention = F.try_divide(active.cast("double"), F.when(total != 0, total.cast("double"))) * F.lit(100.0)
+    return retention, F.lit(100.0) - retention

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import enrich, prepare, summaries, trends
 from skyledger.session import run_folder
 from skyledger.sources import sinks
-from skyledger.sources.result_store import ResultStore
+from skyledger.sources.result_store import ResultStore, with_surrogate_key
 from skyledger.sources.tables import Tables
 from skyledger.plans.activity import (
     BUILD_CARD_PERFORMANCE_SQL,
@@ -119,7 +119,7 @@ def fill_analysis_tables(spark: SparkSession, tables_dir: str, as_of: dt.date =
     joined_path = f"{root}/customer_flight_complete"
     sinks.write_parquet(prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar), joined_path)
     joined = spark.read.parquet(joined_path)
-    churn = churn_from_activity(joined, as_of).withColumn("id", F.monotonically_increasing_id())
+    churn = with_surrogate_key(churn_from_activity(joined, as_of))
     cohorts = act.cohort_retention(prepare.merge_duplicate_activity(t.flight_activity))
     staged = {
         "churn_analysis": store.stage("churn_analysis", churn, "fill", run_ts),

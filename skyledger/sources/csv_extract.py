@@ -15,7 +15,12 @@ from skyledger import schemas
 from skyledger.functions.numeric import nan_to_null
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a CSV extract with a header. With a declared ``schema`` the header
+    must match it by name and order; without one, types are inferred (an
+    extra pass over the file, kept for ad-hoc reads)."""
+    if schema is None:
+        return spark.read.option("header", "true").option("inferSchema", "true").option("nanValue", "NaN").csv(path)
     df = (
         spark.read.option("header", "true")
         .option("enforceSchema", "false")

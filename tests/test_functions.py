@@ -135,3 +135,21 @@ def test_segments_null_card_and_ids(spark):
         assert r["loyalty_card"] == "Vega" and r["customer_count"] == 2
         assert r["avg_flights_per_customer"] == 10.0
         assert r["total_revenue_estimate"] == 60.0
+
+
+def test_small_helpers(spark, sf001):
+    from skyledger.operators.churn import months_since_days, project_customers
+    from skyledger.operators.retention import active_retention_rate
+    from skyledger.sources.result_store import with_surrogate_key
+    from skyledger.sources.tables import read_table
+
+    df = spark.createDataFrame([(45, 90, 100), (0, 0, 0)], "d int, a int, t int")
+    r = df.select(months_since_days(F.col("d")).alias("m"), *[c.alias(n) for c, n in zip(active_retention_rate(F.col("a"), F.col("t")), ("r", "c"))]).collect()
+    assert (r[0]["m"], r[0]["r"], r[0]["c"]) == (1.5, 90.0, 10.0)
+    assert r[1]["r"] is None
+    projected = project_customers(read_table(spark, sf001, "customer_summary"), with_salary=True)
+    assert projected.columns == ["customer_id", "total_flights", "total_distance", "total_points", "loyalty_card", "salary"]
+    keyed = with_surrogate_key(spark.range(10).repartition(3))
+    assert keyed.select("id").distinct().count() == 10
+    ordered = with_surrogate_key(spark.range(5).withColumnRenamed("id", "x"), order_by=("x",))
+    assert sorted(r["id"] for r in ordered.collect()) == [1, 2, 3, 4, 5]
