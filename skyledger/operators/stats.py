@@ -1,6 +1,8 @@
 """Exact order statistics without funnelling a group into one task.
 
-Per group: values are first reduced to (value, count) pairs by a two-phase
+When a table has at most ``max_values`` distinct (group, value) pairs, those
+pairs are all that reaches the driver and the answer is read off them in one
+job. Otherwise, per group: values are first reduced to (value, count) pairs by a two-phase
 aggregate, so a value held by a third of all rows is one row. The pairs are
 cut into value buckets at approximate quantiles; cumulative counts are a
 window inside each bucket plus an offset from the bucket totals. No window
@@ -17,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 
@@ -74,8 +77,45 @@ def _value_at_rank(rank: Column, value: str) -> Column:
     return F.max(F.when(hit, F.col(value)))
 
 
-def exact_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+def _few_group_pairs(df: DataFrame, value: str, groups: list[str], max_values: int):
+    """Sorted (groups..., value, count) pairs if there are at most
+    ``max_values`` of them (at most max_values + 1 rows reach the driver)."""
+    pairs = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*groups, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .limit(max_values + 1)
+        .collect()
+    )
+    if len(pairs) > max_values:
+        return None
+    by_group: dict = {}
+    for row in pairs:
+        by_group.setdefault(tuple(row[g] for g in groups), []).append((row[value], row["_n"]))
+    return {k: sorted(v) for k, v in by_group.items()}
+
+
+def _group_frame(df: DataFrame, groups: list[str], rows: list) -> DataFrame:
+    """One row per group, built from at most max_values groups' results."""
+    fields = [df.schema[g] for g in groups]
+    schema = T.StructType([*fields, T.StructField("median", T.DoubleType())])
+    if not groups and not rows:
+        rows = [(None,)]  # a global aggregate over no values is one NULL row
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def exact_median(df: DataFrame, value: str, groups: Sequence[str] = (), max_values: int = 20000) -> DataFrame:
     """Exact median per group (mean of the two middle values for even n)."""
+    groups = list(groups)
+    few = _few_group_pairs(df, value, groups, max_values)
+    if few is not None:
+        rows = []
+        for key, pairs in few.items():
+            n = sum(c for _, c in pairs)
+            lo, hi = (n + 1) // 2, n // 2 + 1
+            picked = _pick(pairs, [lo, hi], 0)
+            rows.append((*key, (float(picked[lo]) + float(picked[hi])) / 2.0))
+        return _group_frame(df, groups, rows)
     cc = cumulative_counts(df, value, groups)
     lo = F.floor((F.col("total") + 1) / 2)
     hi = F.floor(F.col("total") / 2) + 1
@@ -84,8 +124,16 @@ def exact_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataF
     )
 
 
-def lower_median(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+def lower_median(df: DataFrame, value: str, groups: Sequence[str] = (), max_values: int = 20000) -> DataFrame:
     """Smallest value v such that at least half of the group is <= v."""
+    groups = list(groups)
+    few = _few_group_pairs(df, value, groups, max_values)
+    if few is not None:
+        rows = []
+        for key, pairs in few.items():
+            n = sum(c for _, c in pairs)
+            rows.append((*key, float(_pick(pairs, [(n + 1) // 2], 0)[(n + 1) // 2])))
+        return _group_frame(df, groups, rows)
     cc = cumulative_counts(df, value, groups)
     return cc.groupBy(*groups).agg(
         F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col(value))).alias("median")

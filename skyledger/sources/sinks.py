@@ -144,18 +144,41 @@ def write_jdbc(
     properties: Mapping[str, str] | None = None,
     truncate: bool = True,
     batchsize: int = 10000,
+    num_partitions: int | None = None,
 ) -> int:
     """Replace a database table's rows. With ``truncate`` the table and its
-    keys are kept; partitions write in parallel with batched inserts."""
+    keys are kept; partitions write in parallel with batched inserts, at most
+    ``num_partitions`` connections at a time."""
     out, obs = counted(df, "jdbc")
-    (
-        out.write.mode("overwrite")
-        .option("truncate", str(truncate).lower())
-        .option("batchsize", batchsize)
-        .jdbc(url, table, properties=dict(properties or {}))
-    )
+    writer = out.write.mode("overwrite").option("truncate", str(truncate).lower()).option("batchsize", batchsize)
+    if num_partitions:
+        writer = writer.option("numPartitions", num_partitions)
+    writer.jdbc(url, table, properties=dict(properties or {}))
     return int(obs.get["rows"])
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table or ``(query) alias``. With a numeric
+    ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` parallel range queries instead of one connection."""
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions or spark.sparkContext.defaultParallelism,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)

@@ -3,6 +3,8 @@
 import random
 import statistics
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from skyledger.operators.stats import cumulative_counts, exact_median, lower_median
@@ -19,21 +21,23 @@ def _rows(seed, n, groups):
     return rows
 
 
-def test_exact_median_matches_brute_force(spark):
+@pytest.mark.parametrize("max_values", [20000, 10])
+def test_exact_median_matches_brute_force(spark, max_values):
     rows = _rows(1, 3000, ["a", "b", "c", None])
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"]).collect()}
+    got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"], max_values=max_values).collect()}
     for g in ["a", "b", "c", None]:
         vals = [v for gg, v in rows if gg == g and v is not None]
         assert got[g] == statistics.median(vals)
-    overall = exact_median(df, "v").first()["median"]
+    overall = exact_median(df, "v", max_values=max_values).first()["median"]
     assert overall == statistics.median([v for _, v in rows if v is not None])
 
 
-def test_lower_median_and_cumulative_counts(spark):
+@pytest.mark.parametrize("max_values", [20000, 10])
+def test_lower_median_and_cumulative_counts(spark, max_values):
     rows = _rows(2, 2001, ["x", "y"])
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in lower_median(df, "v", ["g"]).collect()}
+    got = {r["g"]: r["median"] for r in lower_median(df, "v", ["g"], max_values=max_values).collect()}
     for g in ["x", "y"]:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
         need = (len(vals) + 1) // 2
@@ -47,10 +51,11 @@ def test_lower_median_and_cumulative_counts(spark):
 
 def test_single_and_empty_groups(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", None)], "g string, v double")
-    got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"]).collect()}
-    assert got == {"a": 5.0}
+    for max_values in (20000, 1):
+        got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"], max_values=max_values).collect()}
+        assert got == {"a": 5.0}
     empty = spark.createDataFrame([], "v double")
-    assert exact_median(empty, "v").first()["median"] is None
+    assert exact_median(empty, "v", max_values=0).first()["median"] is None
 
 
 def test_select_ranks_narrows_to_exact_values(spark):
