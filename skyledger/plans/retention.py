@@ -25,6 +25,15 @@ def monthly_retention_half_up(spark: SparkSession, tables_dir: str) -> DataFrame
     return retention_metrics(spark, tables_dir, HALF_UP)
 
 
+def monthly_retention_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention measured from clean activity: retained, new,
+    returning and lapsed members, with rates against the month before."""
+    from skyledger.operators.prepare import merge_duplicate_activity
+    from skyledger.operators.retention import measured_monthly_retention
+
+    return measured_monthly_retention(merge_duplicate_activity(Tables(spark, tables_dir).flight_activity))
+
+
 def retention_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.retention_summary_stats(monthly_retention(spark, tables_dir))
 
@@ -85,3 +94,31 @@ UNION ALL
 SELECT * FROM (SELECT 'Worst Month' AS type, year_month, retention_rate FROM r
                ORDER BY retention_rate ASC, year_month LIMIT 1)
 """
+
+MONTHLY_RETENTION_MEASURED_SQL = """
+WITH c AS (
+  SELECT loyalty_number, year * 12 + month AS m, sum(coalesce(total_flights, 0)) AS f
+  FROM (SELECT DISTINCT * FROM flight_activity WHERE loyalty_number IS NOT NULL)
+  GROUP BY loyalty_number, year, month
+),
+a AS (SELECT loyalty_number, m FROM c WHERE f > 0),
+fm AS (SELECT loyalty_number, min(m) AS first_m FROM a GROUP BY 1),
+g AS (SELECT unnest(range((SELECT min(m) FROM c), (SELECT max(m) FROM c) + 1)) AS m),
+x AS (
+  SELECT g.m,
+    (SELECT count(*) FROM a WHERE a.m = g.m) AS active_members,
+    (SELECT count(*) FROM a JOIN a p ON p.loyalty_number = a.loyalty_number AND p.m = a.m - 1 WHERE a.m = g.m) AS retained_members,
+    (SELECT count(*) FROM fm WHERE fm.first_m = g.m) AS new_members,
+    (SELECT count(*) FROM a JOIN fm USING (loyalty_number) WHERE a.m = g.m AND fm.first_m < g.m
+       AND NOT EXISTS (SELECT 1 FROM a p WHERE p.loyalty_number = a.loyalty_number AND p.m = g.m - 1)) AS returning_members,
+    (SELECT count(*) FROM a p WHERE p.m = g.m - 1
+       AND NOT EXISTS (SELECT 1 FROM a q WHERE q.loyalty_number = p.loyalty_number AND q.m = g.m)) AS lapsed_members,
+    (SELECT count(*) FROM a p WHERE p.m = g.m - 1) AS prior
+  FROM g
+)
+SELECT printf('%d-%02d', (m - 1) // 12, m - ((m - 1) // 12) * 12) AS year_month,
+       active_members, retained_members, new_members, returning_members, lapsed_members,
+       round(((retained_members::DOUBLE / NULLIF(prior, 0) * 100)::VARCHAR)::DECIMAL(38, 18), 2)::DOUBLE AS retention_rate,
+       round(((lapsed_members::DOUBLE / NULLIF(prior, 0) * 100)::VARCHAR)::DECIMAL(38, 18), 2)::DOUBLE AS churn_rate
+FROM x
+"""
