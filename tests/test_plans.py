@@ -42,3 +42,8 @@ def test_segments_aggregate_partially_before_shuffle(spark, sf001):
     plan = _plan(segments.loyalty_segments(spark, sf001))
     assert "partial_avg" in plan or "partial_sum" in plan
     assert "IsNotNull(loyalty_card)" in plan
+
+
+@pytest.mark.parametrize("fn", [churn.churn_rfm, churn.churn_four_tier])
+def test_churn_models_do_not_shuffle(spark, sf001, fn):
+    assert "Exchange" not in _plan(fn(spark, sf001))
