@@ -17,31 +17,38 @@ from skyledger.sources.tables import Tables
 
 
 def fill_missing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw activity with missing earned points counted as zero."""
     return prepare.fill_missing_points(Tables(spark, tables_dir).flight_activity)
 
 
 def merge_duplicate_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw activity merged to one row per member-month."""
     return prepare.merge_duplicate_activity(Tables(spark, tables_dir).flight_activity)
 
 
 def impute_salary_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member salaries with missing or negative values replaced by the median."""
     return prepare.impute_salary_median(prepare.members(Tables(spark, tables_dir).loyalty_history))
 
 
 def join_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined dataset: clean member-months with profile, imputed salary and quarter."""
     t = Tables(spark, tables_dir)
     return prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar)
 
 
 def build_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member summary extract: lifetime totals per member from the joined dataset."""
     return summaries.build_customer_summary(join_customer_activity(spark, tables_dir))
 
 
 def build_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trend extract: flights, members on record, distance and points per month."""
     return summaries.build_monthly_trends(join_customer_activity(spark, tables_dir))
 
 
 def build_card_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card performance extract: members and per member-month means and totals per card."""
     return summaries.build_card_performance(join_customer_activity(spark, tables_dir))
 
 
@@ -49,6 +56,7 @@ def build_card_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loyalty_card_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and mean lifetime points, flights and distance per loyalty card."""
     return summaries.loyalty_card_analysis(build_customer_summary(spark, tables_dir))
 
 
@@ -60,6 +68,7 @@ def education_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the upstream analysis: members, records, tiers, levels, months, raw counts."""
     t = Tables(spark, tables_dir)
     joined = cut_lineage(prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar))
     return summaries.dataset_summary(
@@ -68,59 +77,73 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_from_activity(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Activity-based churn per member: last flight month, lifetime totals and RFM score."""
     return churn.churn_from_activity(join_customer_activity(spark, tables_dir), as_of)
 
 
 def churn_by_tier_education(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per churn category, loyalty card and education level (activity-based churn)."""
     return churn.churn_by_tier_education(churn_from_activity(spark, tables_dir))
 
 
 def churn_label_vs_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed cancellation rate per rule-based churn category."""
     t = Tables(spark, tables_dir)
     return churn.churn_label_vs_score(churn_from_activity(spark, tables_dir), prepare.members(t.loyalty_history))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-flight cohort flying in every later month."""
     return act.cohort_retention(merge_duplicate_activity(spark, tables_dir))
 
 
 def rolling_three_month_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing three-calendar-month flights for every member-month."""
     return act.rolling_three_month_flights(merge_duplicate_activity(spark, tables_dir))
 
 
 def inactivity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of months without flights per member, and where it starts."""
     return act.inactivity_gaps(merge_duplicate_activity(spark, tables_dir))
 
 
 def tier_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members on record, active members, flights and distance per card and month."""
     return act.tier_monthly_activity(join_customer_activity(spark, tables_dir))
 
 
 def companion_travel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companion flights as a share of all flights per loyalty card and year."""
     return act.companion_travel_share(join_customer_activity(spark, tables_dir))
 
 
 def province_travel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members, flights, flights per member and distance per province."""
     return act.province_travel_profile(join_customer_activity(spark, tables_dir))
 
 
 def points_liability_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points earned, redeemed and outstanding, and redemption cost per card."""
     return act.points_liability_by_tier(join_customer_activity(spark, tables_dir))
 
 
 def cancellation_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members, cancelled members and cancellation rate per loyalty card."""
     return act.cancellation_rate_by_tier(prepare.members(Tables(spark, tables_dir).loyalty_history))
 
 
 def enrollment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly enrollments, cancellations and running membership."""
     return act.enrollment_trend(prepare.members(Tables(spark, tables_dir).loyalty_history))
 
 
 def top_members_by_distance_per_tier(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k members with the longest lifetime distance in each card."""
     return act.top_members_by_distance(build_customer_summary(spark, tables_dir), k)
 
 
 def enriched_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined member-months with flight band, salary segment and points utilisation."""
     return enrich.enrich_activity(join_customer_activity(spark, tables_dir))
 
 
@@ -128,24 +151,29 @@ def enriched_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity month: rows and flights delivered more than a month late."""
     return audits.late_activity_audit(Tables(spark, tables_dir).flight_activity)
 
 
 def orphan_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity of member ids without a member profile."""
     t = Tables(spark, tables_dir)
     return audits.orphan_activity_audit(prepare.merge_duplicate_activity(t.flight_activity), t.loyalty_history)
 
 
 def duplicate_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member-months delivered more than once: raw rows, distinct rows, repeats and versions."""
     return audits.duplicate_activity_audit(Tables(spark, tables_dir).flight_activity)
 
 
 def customer_summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered member summary against the one rebuilt from raw activity, member by member."""
     t = Tables(spark, tables_dir)
     return audits.customer_summary_reconciliation(t.customer_summary, build_customer_summary(spark, tables_dir))
 
 
 def member_profiles_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated member dimension with normalised address text and issues."""
     return audits.clean_member_profiles(prepare.members(Tables(spark, tables_dir).loyalty_history))
 
 
@@ -153,14 +181,17 @@ def member_profiles_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct flying members per month (HyperLogLog, within 5%)."""
     return approx.approx_monthly_active_members(Tables(spark, tables_dir).flight_activity)
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate salary quartiles per education level over valid salaries."""
     return approx.approx_salary_quantiles(prepare.members(Tables(spark, tables_dir).loyalty_history))
 
 
 def approx_lifetime_flight_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of lifetime flights per loyalty card (sketches, rank error under 1%)."""
     return approx.approx_lifetime_flight_percentiles(build_customer_summary(spark, tables_dir))
 
 

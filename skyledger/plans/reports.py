@@ -13,42 +13,52 @@ from skyledger.plans.segments import LOYALTY_SEGMENTS_PREROUNDED_SQL, loyalty_se
 
 
 def churn_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per churn category of the scheduled churn model."""
     return reports.churn_category_counts(churn_frequency(spark, tables_dir))
 
 
 def churn_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn customers, mean risk score and high-risk customers."""
     return reports.churn_summary_stats(churn_frequency(spark, tables_dir))
 
 
 def churn_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and percentage of all churn rows per churn category."""
     return reports.churn_category_share(churn_frequency(spark, tables_dir))
 
 
 def churn_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean risk score per churn category, highest mean first."""
     return reports.churn_distribution(churn_frequency(spark, tables_dir))
 
 
 def top_high_risk_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-scoring HIGH_RISK customers."""
     return reports.top_high_risk_customers(churn_frequency(spark, tables_dir), k)
 
 
 def risk_by_flight_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean risk score per lifetime flight band."""
     return reports.risk_by_flight_band(churn_frequency(spark, tables_dir))
 
 
 def customer_value_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean distance and mean points per flight per value segment."""
     return reports.customer_value_segmentation(churn_frequency(spark, tables_dir))
 
 
 def risk_vs_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean flights, mean distance and customers per churn category."""
     return reports.risk_vs_activity(churn_frequency(spark, tables_dir))
 
 
 def preview_churn_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first churn rows by customer id."""
     return reports.preview_rows(churn_frequency(spark, tables_dir), "customer_id", n)
 
 
 def table_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three batch result tables."""
     return reports.table_record_counts(
         churn_frequency(spark, tables_dir),
         monthly_retention(spark, tables_dir),
@@ -57,6 +67,7 @@ def table_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str, min_customers: int = QualityRules().min_customers) -> DataFrame:
+    """Row counts of the batch results and PASSED or FAILED on the churn minimum."""
     return quality.quality_gate(
         churn_frequency(spark, tables_dir),
         monthly_retention(spark, tables_dir),

@@ -11,6 +11,7 @@ from skyledger.sources.tables import Tables
 
 
 def retention_metrics(spark: SparkSession, tables_dir: str, rounding: str = HALF_EVEN) -> DataFrame:
+    """Monthly retention from the monthly extract with the given rounding mode."""
     trends = Tables(spark, tables_dir).monthly_trends
     return _monthly_retention(trends, RetentionAssumptions(rounding=rounding))
 
@@ -35,14 +36,17 @@ def monthly_retention_measured(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def retention_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean retention and churn rates over the months."""
     return reports.retention_summary_stats(monthly_retention(spark, tables_dir))
 
 
 def retention_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention and churn rates with customer counts, in month order."""
     return reports.retention_trend(monthly_retention(spark, tables_dir))
 
 
 def best_worst_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months with the highest and the lowest retention rate (ties: earliest month)."""
     return reports.best_worst_month(monthly_retention(spark, tables_dir))
 
 

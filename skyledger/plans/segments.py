@@ -20,18 +20,22 @@ def loyalty_segments_prerounded(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def segment_health_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documented additive health score per loyalty card."""
     return ops.segment_health_additive(Tables(spark, tables_dir).customer_summary)
 
 
 def total_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Programme-wide revenue estimate: the sum over the tiers."""
     return reports.total_revenue(loyalty_segments_prerounded(spark, tables_dir))
 
 
 def loyalty_tier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiers by customers, mean flights, revenue estimate and health score."""
     return reports.loyalty_tier_comparison(loyalty_segments_prerounded(spark, tables_dir))
 
 
 def revenue_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated revenue per customer for each loyalty card."""
     return reports.revenue_per_customer(loyalty_segments_prerounded(spark, tables_dir))
 
 

@@ -10,22 +10,27 @@ from skyledger.sources.tables import Tables
 
 
 def time_trends_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flights with flights per active member, from the monthly extract."""
     return trends.time_trends(Tables(spark, tables_dir).monthly_trends)
 
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly flights against the same month one year earlier."""
     return trends.year_over_year_growth(Tables(spark, tables_dir).monthly_trends)
 
 
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal index of flights per calendar month."""
     return trends.seasonal_profile(Tables(spark, tables_dir).monthly_trends)
 
 
 def points_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of earned points each member has redeemed."""
     return members.points_utilization(Tables(spark, tables_dir).customer_summary)
 
 
 def salary_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value segment of each member by salary."""
     return members.salary_value_segments(Tables(spark, tables_dir).customer_summary)
 
 

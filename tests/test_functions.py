@@ -153,3 +153,12 @@ def test_small_helpers(spark, sf001):
     assert keyed.select("id").distinct().count() == 10
     ordered = with_surrogate_key(spark.range(5).withColumnRenamed("id", "x"), order_by=("x",))
     assert sorted(r["id"] for r in ordered.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_command_line_lists_jobs(capsys):
+    from skyledger.__main__ import jobs, main
+
+    found = jobs()
+    assert {"churn_frequency", "daily_loyalty_batch", "build_customer_summary", "monthly_retention_measured"} <= set(found)
+    assert main(["list"]) == 0
+    assert "churn_frequency" in capsys.readouterr().out
