@@ -34,12 +34,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/skyledger/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``checkpoint()`` at the shared root if the context has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
-
-
 def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and return the
     written copy.

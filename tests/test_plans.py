@@ -47,3 +47,22 @@ def test_segments_aggregate_partially_before_shuffle(spark, sf001):
 @pytest.mark.parametrize("fn", [churn.churn_rfm, churn.churn_four_tier])
 def test_churn_models_do_not_shuffle(spark, sf001, fn):
     assert "Exchange" not in _plan(fn(spark, sf001))
+
+
+def test_quarantine_never_shuffles_raw_rows(spark, sf001):
+    from skyledger.operators.quality import activity_reject_reason
+    from skyledger.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plan = _plan(activity_reject_reason(t.flight_activity, t.loyalty_history))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_raw_activity_reduced_before_member_join(spark, sf001):
+    plan = _plan(activity.join_customer_activity(spark, sf001))
+    keys = [a.split(")")[0] for a in plan.split("Arguments: hashpartitioning(")[1:]]
+    # exact-row de-duplication hashes on all eleven columns, then member-months
+    assert any("loaded_at" in k and "distance" in k for k in keys)
+    assert any(k.startswith("loyalty_number") and "year" in k and "loaded_at" not in k for k in keys)
+    assert "partial_sum" in plan
