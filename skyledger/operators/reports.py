@@ -1,8 +1,8 @@
 """Report figures and ad-hoc reports over the batch results.
 
-The reports read figures "as stored": scores, distances and points are cast to
-the 2-decimal types of the result tables and averaged exactly in decimal
-before rounding, as the database does. Orders are deterministic: every sort
+The reports read figures "as stored": scores, distances and points are taken
+at the 2 decimals of the result tables and averaged exactly (integer sums and
+counts) before a single half-up rounding. Orders are deterministic: every sort
 ends on the table key.
 """
 
@@ -19,6 +19,7 @@ from skyledger.config import (
     VALUE_BAND_STEPS,
 )
 from skyledger.functions import at_least, round_half_up
+from skyledger.functions.numeric import mean_parts, rounded_mean
 
 
 def _stored(col: str, precision: int) -> Column:
@@ -26,10 +27,6 @@ def _stored(col: str, precision: int) -> Column:
     return F.col(col).cast(f"decimal({precision + 8},2)")
 
 
-def _exact_mean(col: Column, digits: int) -> Column:
-    return F.round(F.avg(col), digits).cast("double")
-
-
 def churn_category_counts(churn: DataFrame) -> DataFrame:
     return (
         churn.groupBy("churn_category")
@@ -74,10 +71,8 @@ def total_revenue(segments: DataFrame) -> DataFrame:
 def churn_distribution(churn: DataFrame) -> DataFrame:
     return (
         churn.groupBy("churn_category")
-        .agg(
-            F.count(F.lit(1)).alias("customer_count"),
-            _exact_mean(_stored("churn_risk_score", 5), 2).alias("avg_risk_score"),
-        )
+        .agg(F.count(F.lit(1)).alias("customer_count"), *mean_parts(F.col("churn_risk_score"), 2, "score"))
+        .select("churn_category", "customer_count", rounded_mean("score", 2, 2).alias("avg_risk_score"))
         .orderBy(F.desc("avg_risk_score"), "churn_category")
     )
 
@@ -106,10 +101,8 @@ def value_band(flights: Column) -> Column:
 def risk_by_flight_band(churn: DataFrame) -> DataFrame:
     return (
         churn.groupBy(flight_band(F.col("total_flights")).alias("flight_category"))
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            _exact_mean(_stored("churn_risk_score", 5), 2).alias("avg_risk"),
-        )
+        .agg(F.count(F.lit(1)).alias("customers"), *mean_parts(F.col("churn_risk_score"), 2, "score"))
+        .select("flight_category", "customers", rounded_mean("score", 2, 2).alias("avg_risk"))
         .orderBy(F.desc("avg_risk"), "flight_category")
     )
 
@@ -157,8 +150,14 @@ def customer_value_segmentation(churn: DataFrame) -> DataFrame:
         churn.groupBy(value_band(F.col("total_flights")).alias("customer_segment"))
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            _exact_mean(_stored("total_distance", 12), 0).alias("avg_distance"),
-            _exact_mean(_stored("avg_points_per_flight", 10), 0).alias("avg_points_per_flight"),
+            *mean_parts(F.col("total_distance"), 2, "dist"),
+            *mean_parts(F.col("avg_points_per_flight"), 2, "ppf"),
+        )
+        .select(
+            "customer_segment",
+            "customers",
+            rounded_mean("dist", 2, 0).alias("avg_distance"),
+            rounded_mean("ppf", 2, 0).alias("avg_points_per_flight"),
         )
         .orderBy(F.desc("avg_distance"), "customer_segment")
     )
@@ -168,10 +167,16 @@ def risk_vs_activity(churn: DataFrame) -> DataFrame:
     return (
         churn.groupBy("churn_category")
         .agg(
-            _exact_mean(F.col("total_flights").cast("decimal(20,0)"), 1).alias("avg_flights"),
-            _exact_mean(_stored("total_distance", 12), 0).alias("avg_distance"),
+            *mean_parts(F.col("total_flights"), 0, "flights"),
+            *mean_parts(F.col("total_distance"), 2, "dist"),
             F.count(F.lit(1)).alias("customer_count"),
         )
+        .select(
+            "churn_category",
+            rounded_mean("flights", 0, 1).alias("avg_flights"),
+            rounded_mean("dist", 2, 0).alias("avg_distance"),
+            "customer_count",
+        )
         .orderBy(F.desc("avg_flights"), "churn_category")
     )
 

@@ -162,3 +162,22 @@ def test_command_line_lists_jobs(capsys):
     assert {"churn_frequency", "daily_loyalty_batch", "build_customer_summary", "monthly_retention_measured"} <= set(found)
     assert main(["list"]) == 0
     assert "churn_frequency" in capsys.readouterr().out
+
+
+def test_rounded_mean_is_exact(spark):
+    from fractions import Fraction
+
+    from skyledger.functions.numeric import mean_parts, rounded_mean
+
+    # a mean just under a half (117.04995) rounds down, 0.05 exactly rounds up,
+    # negatives round away from zero, no values give NULL
+    groups = {"a": [117.05] * 9999 + [116.55], "b": [0, 0.1], "c": [-0.05, -0.05, -0.2, -0.1], "d": []}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {
+        r["g"]: r["m"]
+        for r in df.groupBy("g").agg(*mean_parts(F.col("v"), 2, "v")).select("g", rounded_mean("v", 2, 1).alias("m")).collect()
+    }
+    exact = (Fraction(11705, 100) * 9999 + Fraction(11655, 100)) / 10000
+    assert exact == Fraction(11704995, 100000) and got["a"] == 117.0
+    assert got["b"] == 0.1 and got["c"] == -0.1 and got["d"] is None
