@@ -158,3 +158,7 @@ class ResultTableTypes:
             ("segment_health_score", "decimal", 5),
         )
     )
+
+
+# Loyalty cards from the top tier down.
+TIER_ORDER = ("Polaris", "Vega", "Lyra")

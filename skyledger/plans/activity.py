@@ -142,6 +142,11 @@ def top_members_by_distance_per_tier(spark: SparkSession, tables_dir: str, k: in
     return act.top_members_by_distance(build_customer_summary(spark, tables_dir), k)
 
 
+def tier_upgrade_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of a lower card flying, over the last twelve months, at least the median of the card above."""
+    return act.tier_upgrade_candidates(join_customer_activity(spark, tables_dir))
+
+
 def enriched_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined member-months with flight band, salary segment and points utilisation."""
     return enrich.enrich_activity(join_customer_activity(spark, tables_dir))
@@ -500,3 +505,19 @@ SELECT coalesce(e.loyalty_number, b.loyalty_number) AS loyalty_number,
        fe AS flights_extract, fb AS flights_built, de AS distance_extract, db AS distance_built
 FROM e FULL OUTER JOIN b ON e.loyalty_number = b.loyalty_number
 """
+
+TIER_UPGRADE_CANDIDATES_SQL = f"""
+WITH j AS ({JOIN_CUSTOMER_ACTIVITY_SQL}),
+lst AS (SELECT max(year * 12 + month) AS last FROM j),
+r AS (
+  SELECT loyalty_number, loyalty_card, sum(total_flights)::BIGINT AS flights_12m, sum(distance)::BIGINT AS distance_12m
+  FROM j WHERE year * 12 + month > (SELECT last FROM lst) - 12 GROUP BY 1, 2
+),
+m AS (SELECT loyalty_card AS next_card, quantile_disc(flights_12m, 0.5)::BIGINT AS med FROM r WHERE flights_12m > 0 GROUP BY 1),
+c AS (
+  SELECT *, CASE loyalty_card WHEN 'Vega' THEN 'Polaris' WHEN 'Lyra' THEN 'Vega' END AS next_card
+  FROM r WHERE flights_12m > 0
+)
+SELECT c.loyalty_number, c.loyalty_card, c.next_card, c.flights_12m, c.distance_12m, m.med AS next_tier_median_flights
+FROM c JOIN m USING (next_card) WHERE c.flights_12m >= m.med
+"""
