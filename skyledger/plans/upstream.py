@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import enrich, prepare, summaries, trends
-from skyledger.session import run_folder
+from skyledger.session import run_concurrently, run_folder
 from skyledger.sources import sinks
 from skyledger.sources.result_store import ResultStore, with_surrogate_key
 from skyledger.sources.tables import Tables
@@ -45,32 +45,45 @@ def run_upstream_analysis(spark: SparkSession, tables_dir: str, out_dir: str, ru
     joined = spark.read.parquet(joined_path)
 
     summary_path = f"{out}/csv/customer_summary"
-    written.append(("customer_summary", sinks.write_csv_folder(summaries.build_customer_summary(joined), summary_path)))
-    summary = spark.read.option("header", "true").schema(
-        summaries.build_customer_summary(joined).schema
-    ).csv(summary_path)
-
-    monthly = summaries.build_monthly_trends(joined)
     monthly_path = f"{out}/csv/monthly_trends"
-    written.append(("monthly_trends", sinks.write_csv_folder(monthly, monthly_path)))
-    monthly_back = spark.read.option("header", "true").schema(monthly.schema).csv(monthly_path)
-    written.append(
-        ("loyalty_card_performance", sinks.write_csv_folder(summaries.build_card_performance(joined), f"{out}/csv/loyalty_card_performance"))
+    built_summary = summaries.build_customer_summary(joined)
+    monthly = summaries.build_monthly_trends(joined)
+    # independent outputs of the joined copy are written side by side
+    first = run_concurrently(
+        {
+            "customer_summary": lambda: sinks.write_csv_folder(built_summary, summary_path),
+            "monthly_trends": lambda: sinks.write_csv_folder(monthly, monthly_path),
+            "loyalty_card_performance": lambda: sinks.write_csv_folder(
+                summaries.build_card_performance(joined), f"{out}/csv/loyalty_card_performance"
+            ),
+            "customer_flight_enhanced": lambda: sinks.write_parquet(
+                enrich.enrich_activity(joined), f"{out}/parquet/customer_flight_enhanced", partition_by=["year"]
+            ),
+        }
     )
+    summary = spark.read.option("header", "true").schema(built_summary.schema).csv(summary_path)
+    monthly_back = spark.read.option("header", "true").schema(monthly.schema).csv(monthly_path)
+
+    def csv_and_json(name: str, frame: DataFrame):
+        def write() -> int:
+            rows = sinks.write_csv_folder(frame, f"{out}/csv/{name}")
+            sinks.write_json_records(frame, f"{out}/json/{name}")
+            return rows
+
+        return write
 
-    for name, frame in (
-        ("loyalty_card_analysis", summaries.loyalty_card_analysis(summary)),
-        ("education_analysis", summaries.education_analysis(summary)),
-        ("time_trends_analysis", trends.time_trends(monthly_back)),
-    ):
-        rows = sinks.write_csv_folder(frame, f"{out}/csv/{name}")
-        sinks.write_json_records(frame, f"{out}/json/{name}")
-        written.append((name, rows))
-
-    enhanced = enrich.enrich_activity(joined)
-    written.append(
-        ("customer_flight_enhanced", sinks.write_parquet(enhanced, f"{out}/parquet/customer_flight_enhanced", partition_by=["year"]))
+    second = run_concurrently(
+        {
+            "loyalty_card_analysis": csv_and_json("loyalty_card_analysis", summaries.loyalty_card_analysis(summary)),
+            "education_analysis": csv_and_json("education_analysis", summaries.education_analysis(summary)),
+            "time_trends_analysis": csv_and_json("time_trends_analysis", trends.time_trends(monthly_back)),
+        }
     )
+    for name in ("customer_summary", "monthly_trends", "loyalty_card_performance"):
+        written.append((name, first[name]))
+    for name in ("loyalty_card_analysis", "education_analysis", "time_trends_analysis"):
+        written.append((name, second[name]))
+    written.append(("customer_flight_enhanced", first["customer_flight_enhanced"]))
 
     figures = summaries.dataset_summary(summary, joined, t.calendar, t.flight_activity, t.loyalty_history)
     nested = figures.select(

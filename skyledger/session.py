@@ -60,3 +60,15 @@ def cluster_settings() -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
     }
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions (for example writes of different
+    outputs) from separate threads, so their jobs share the cluster instead
+    of queueing behind each other. Returns each task's result by name; the
+    first failure is raised after all tasks have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
