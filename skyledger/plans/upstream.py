@@ -134,10 +134,12 @@ def fill_analysis_tables(spark: SparkSession, tables_dir: str, as_of: dt.date =
     joined = spark.read.parquet(joined_path)
     churn = with_surrogate_key(churn_from_activity(joined, as_of))
     cohorts = act.cohort_retention(prepare.merge_duplicate_activity(t.flight_activity))
-    staged = {
-        "churn_analysis": store.stage("churn_analysis", churn, "fill", run_ts),
-        "retention_analysis": store.stage("retention_analysis", cohorts, "fill", run_ts),
-    }
+    staged = run_concurrently(
+        {
+            "churn_analysis": lambda: store.stage("churn_analysis", churn, "fill", run_ts),
+            "retention_analysis": lambda: store.stage("retention_analysis", cohorts, "fill", run_ts),
+        }
+    )
     store.publish({name: folder for name, (folder, _) in staged.items()})
     return spark.createDataFrame(
         [(name, int(obs.get["rows"])) for name, (_, obs) in staged.items()], "table_name string, rows bigint"
