@@ -181,3 +181,24 @@ def test_rounded_mean_is_exact(spark):
     exact = (Fraction(11705, 100) * 9999 + Fraction(11655, 100)) / 10000
     assert exact == Fraction(11704995, 100000) and got["a"] == 117.0
     assert got["b"] == 0.1 and got["c"] == -0.1 and got["d"] is None
+
+
+def test_run_concurrently_waits_for_all_then_raises():
+    import time
+
+    from skyledger.session import run_concurrently
+
+    done = []
+
+    def slow():
+        time.sleep(0.2)
+        done.append("slow")
+        return 1
+
+    def failing():
+        raise ValueError("bad output")
+
+    assert run_concurrently({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+    with pytest.raises(ValueError):
+        run_concurrently({"slow": slow, "failing": failing})
+    assert done == ["slow"]
