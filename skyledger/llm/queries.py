@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import substring_dedup, suffix_dedup
+from skyledger.llm import exact_dedup, substring_dedup, suffix_dedup
 from skyledger.llm.repeated_passages import sha256
 
 
@@ -23,3 +23,8 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes each document keeps when strings of 400 bytes found elsewhere are cut."""
     kept = suffix_dedup.remove_repeated_strings(read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256("kept").alias("kept_sha256"))
+
+
+def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: its group of texts equal but for white space, and the row that stays."""
+    return exact_dedup.equal_texts(read(spark, tables_dir, "documents"))
