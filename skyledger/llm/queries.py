@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, substring_dedup, suffix_dedup
+from skyledger.llm import exact_dedup, jaccard_join, substring_dedup, suffix_dedup
 from skyledger.llm.repeated_passages import sha256
 
 
@@ -28,3 +28,9 @@ def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document: its group of texts equal but for white space, and the row that stays."""
     return exact_dedup.equal_texts(read(spark, tables_dir, "documents"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: the group connected by a shingle similarity of 0.8 or more."""
+    found = jaccard_join.similar_texts(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")

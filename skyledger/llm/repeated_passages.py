@@ -32,15 +32,17 @@ PLACE_BITS = np.uint64(28)
 STRETCH = "id long, text_key long, anchor long, digest_a long, digest_b long, start int, windows int"
 
 
-def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """id, text_key, text: rows with the same id and text share a key, all others don't."""
+def row_key(id_column: str, text_column: str) -> list[Column]:
+    """id, text_key: rows with the same id and text share them, all others don't."""
     doc_id, text = F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(
-        doc_id.alias("doc_id"),
-        F.coalesce(doc_id, F.lit(0)).alias("id"),
-        F.xxhash64(F.coalesce(doc_id.cast("string"), F.lit("null")), text).alias("text_key"),
-        text.alias("text"),
-    )
+    key = F.xxhash64(F.coalesce(doc_id.cast("string"), F.lit("null")), text)
+    return [F.coalesce(doc_id, F.lit(0)).alias("id"), key.alias("text_key")]
+
+
+def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """doc_id, id, text_key and text (null as empty)."""
+    text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), *row_key(id_column, text_column), text)
 
 
 def units(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
