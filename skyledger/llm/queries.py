@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, jaccard_join, substring_dedup, suffix_dedup
+from skyledger.llm import exact_dedup, jaccard_join, quality_rules, substring_dedup, suffix_dedup
 from skyledger.llm.repeated_passages import sha256
 
 
@@ -34,3 +34,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document: the group connected by a shingle similarity of 0.8 or more."""
     found = jaccard_join.similar_texts(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: text statistics and whether the quality rules keep it."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
