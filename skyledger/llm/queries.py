@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, jaccard_join, quality_rules, substring_dedup, suffix_dedup
+from skyledger.llm import exact_dedup, jaccard_join, quality_rules, source_mix, substring_dedup, suffix_dedup
 from skyledger.llm.repeated_passages import sha256
 
 
@@ -39,3 +39,8 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document: text statistics and whether the quality rules keep it."""
     return quality_rules.judge(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: how many of its words a mix by source weights takes."""
+    return source_mix.mix_sources(read(spark, tables_dir, "documents"))
