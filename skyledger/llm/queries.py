@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, jaccard_join, quality_rules, source_mix, substring_dedup, suffix_dedup
+from skyledger.llm import (
+    exact_dedup,
+    jaccard_join,
+    piece_tokens,
+    quality_classifier,
+    quality_rules,
+    source_mix,
+    substring_dedup,
+    suffix_dedup,
+)
 from skyledger.llm.repeated_passages import sha256
 
 
@@ -44,3 +55,25 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document: how many of its words a mix by source weights takes."""
     return source_mix.mix_sources(read(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of two thirds of the ids."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = quality_classifier.is_held_out(F.col("doc_id")).alias("held_out")
+    model = quality_classifier.train(docs, labels.where(~held_out))
+    scored = quality_classifier.score_texts(docs, model, ["doc_id"]).select("row.doc_id", "score")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The piece ids of each document, and whether decoding them gives its text back."""
+    rows = read(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    encoded = piece_tokens.encode_texts(rows, tokenizer_file(), ["doc_id", "digest"]).select("row.*", "tokens")
+    decoded = piece_tokens.decode_tokens(encoded, tokenizer_file(), encoded.columns).select("row.*", "text")
+    return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", (F.xxhash64("text") == F.col("digest")).alias("restored"))
