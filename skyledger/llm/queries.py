@@ -13,6 +13,7 @@ from skyledger.llm import (
     piece_tokens,
     quality_classifier,
     quality_rules,
+    secret_scan,
     source_mix,
     substring_dedup,
     suffix_dedup,
@@ -77,3 +78,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_tokens.encode_texts(rows, tokenizer_file(), ["doc_id", "digest"]).select("row.*", "tokens")
     decoded = piece_tokens.decode_tokens(encoded, tokenizer_file(), encoded.columns).select("row.*", "text")
     return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", (F.xxhash64("text") == F.col("digest")).alias("restored"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: secrets of known forms, and strings too random to be text."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [number(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"), secret_scan.listed("spans").alias("spans"))
