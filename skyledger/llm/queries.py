@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import (
     exact_dedup,
     jaccard_join,
+    main_text,
     piece_tokens,
     quality_classifier,
     quality_rules,
@@ -86,3 +87,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     counts = [number(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"), secret_scan.listed("spans").alias("spans"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    found = main_text.extract_main_text(read(spark, tables_dir, "pages"), ["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
