@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import repeated_passages as rp
 from skyledger.llm import text_arrays as ta
 from skyledger.llm.components import connected_components
+from skyledger.llm.expressions import let
 from skyledger.session import cut_lineage
 
 #: Part of all tokens, by hash, of which owners are counted to find texts without a partner.
@@ -120,16 +121,20 @@ def _index_entries(missing: Column, apart: Column) -> Column:
     only, which gives the length of the prefix. Marks before the first and
     after the last token make pairs for sets with few frequent tokens.
     """
-    rare = F.filter("ranked", lambda t: t["df"] <= RARE)
-    frequent = F.filter("ranked", lambda t: t["df"] > RARE)
-    needed = (missing - F.col("own") + 1).cast("int")
-    left = needed - 1 - F.size(rare)
-    reach = (left + apart - F.col("own") - F.size(rare) + 2).cast("int")
-    chain = F.concat(F.array(F.lit(0).cast("long")), F.transform(F.slice(frequent, 1, F.greatest(reach, F.lit(1))), lambda t: t["token"]))
-    chain = F.when(F.size(frequent) <= reach, F.concat(chain, F.array(F.lit(1).cast("long")))).otherwise(chain)
-    pairs = F.transform(F.sequence(F.lit(1), F.size(chain) - 1), lambda k: F.xxhash64(F.get(chain, k - 1), F.get(chain, k)))
-    single = F.transform(F.slice(rare, 1, F.greatest(needed, F.lit(1))), lambda t: F.xxhash64(t["token"]))
-    return F.when(needed < 1, F.array().cast("array<long>")).when(left < 0, single).otherwise(F.concat(single, pairs))
+
+    def entries(rare: Column, frequent: Column) -> Column:
+        needed = (missing - F.col("own") + 1).cast("int")
+        left = needed - 1 - F.size(rare)
+        reach = (left + apart - F.col("own") - F.size(rare) + 2).cast("int")
+        marks = [F.array(F.lit(k).cast("long")) for k in (0, 1)]
+        some = F.transform(F.slice(frequent, 1, F.greatest(reach, F.lit(1))), lambda t: t["token"])
+        chain = F.concat(marks[0], some, F.when(F.size(frequent) <= reach, marks[1]).otherwise(F.array().cast("array<long>")))
+        pairs = let(chain, lambda c: F.zip_with(F.slice(c, 1, F.size(c) - 1), F.slice(c, 2, F.size(c) - 1), lambda a, b: F.xxhash64(a, b)))
+        single = F.transform(F.slice(rare, 1, F.greatest(needed, F.lit(1))), lambda t: F.xxhash64(t["token"]))
+        return F.when(needed < 1, F.array().cast("array<long>")).when(left < 0, single).otherwise(F.concat(single, pairs))
+
+    n_rare = F.aggregate("ranked", F.lit(0), lambda n, t: n + (t["df"] <= RARE).cast("int"))
+    return let(n_rare, lambda n: let(F.slice("ranked", 1, n), lambda rare: let(F.slice("ranked", n + 1, F.size("ranked")), lambda frequent: entries(rare, frequent))))
 
 
 def _links(threshold_percent: int):
@@ -203,7 +208,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
     distinct = members.where("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min(F.struct("id", "text_key")).alias("at"))
     distinct = distinct.select("node", "n_shingles", "at.*").join(own, "text_key", "left")
     open_sets = cut_lineage(distinct.where(F.coalesce("own", F.lit(0)) <= missing).drop("own"), "open_sets")
-    lists = texts.join(open_sets, ["id", "text_key"]).select("node", "text").mapInArrow(_token_lists(words), "node long, tokens array<long>")
+    # a side that grows with the corpus is never broadcast, however small it is estimated
+    lists = texts.join(open_sets.hint("merge"), ["id", "text_key"]).select("node", "text").mapInArrow(_token_lists(words), "node long, tokens array<long>")
     lists = cut_lineage(lists.dropDuplicates(["node"]), "token_lists")
 
     tokens = lists.select("node", F.explode("tokens").alias("token"))

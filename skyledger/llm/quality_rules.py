@@ -10,11 +10,10 @@ DataFrame functions.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.expressions import let
 from skyledger.session import cut_lineage
 
 WHITE = r"\x20\x09-\x0D"
@@ -25,11 +24,6 @@ CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08,
 SHARES = ("symbol_share", "dup_line_share", "repeat_share")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window found more than once."""
 

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.expressions import let
 from skyledger.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -195,13 +196,8 @@ def mixed_texts(
     taken = _taken(placed, draw_slots(sources, block_words, shard_slots, max_repeats, seed), block_words)
     parts = taken.groupBy("source_no", "start", "pass").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts"), F.sum(F.col("to") - F.col("from")).alias("words"))
     words = F.regexp_extract_all(F.col(f"row.{text_column}"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.element_at(
-        F.transform(
-            F.array(words),
-            lambda w: F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(w, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")))), ""),
-        ),
-        1,
-    )
+    part = lambda w, p: F.slice(w, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int"))
+    cut = let(words, lambda w: F.array_join(F.flatten(F.transform("parts", lambda p: part(w, p))), ""))
     text = F.when(F.col("words") == F.col("size"), F.col(f"row.{text_column}")).otherwise(cut)
     mixed = placed.where("size > 0").join(parts, ["source_no", "start"])
     return mixed.select(*(text.alias(c) if c == text_column else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
