@@ -102,5 +102,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
         "digest_a", "digest_b", F.array(span(F.lit(0), F.col("windows") + width - 1)).alias("spans")
     )
     spans = rp.spans_by_text(shared, in_part.unionByName(whole))
-    marked = texts.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
+    marked = texts.join(spans.hint("merge"), ["id", "text_key"], "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut, KEPT)

@@ -21,9 +21,9 @@ from skyledger.session import cut_lineage
 
 #: Bytes that are sorted together where anchors are small, and the most that one
 #: anchor brings as one block. Larger anchors are split and their blocks paired.
-SHARD_BYTES, BLOCK_BYTES = 60_000, 600_000
+SHARD_BYTES, BLOCK_BYTES = 60_000, 300_000
 #: Bytes held by a task before it works them off.
-HELD_BYTES = 2_000_000
+HELD_BYTES = 500_000
 
 PIECES = "anchor long, digest_a long, digest_b long, blocks long, piece binary"
 SPANS = "digest_a long, digest_b long, spans array<struct<`from`:int,`to`:int>>"
@@ -136,5 +136,5 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str =
         "digest_a", "digest_b", f"array(named_struct('from', 0, 'to', int(windows + {width - 1}))) AS spans"
     )
     repeated = found.unionByName(whole).groupBy("digest_a", "digest_b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    marked = texts.join(rp.spans_by_text(shared, repeated), ["id", "text_key"], "left")
+    marked = texts.join(rp.spans_by_text(shared, repeated).hint("merge"), ["id", "text_key"], "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(_cut, KEPT)

@@ -17,7 +17,7 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text handled at once; a longer document is handled whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
