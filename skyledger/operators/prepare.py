@@ -87,11 +87,12 @@ def month_quarters(calendar: DataFrame) -> DataFrame:
     return calendar.where(F.dayofmonth("date") == 1).select(F.col("date").alias("_month_start"), "quarter")
 
 
-def join_customer_activity(activity: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
+def join_customer_activity(activity: DataFrame, history: DataFrame, calendar: DataFrame, salary: bool = True) -> DataFrame:
     """The complete joined dataset: clean member-months of known members with
-    their profile, imputed salary and calendar quarter."""
+    their profile, imputed salary and calendar quarter. The median salary takes
+    a job of its own, which ``salary=False`` spares analyses that do not use it."""
     clean = merge_duplicate_activity(activity)
-    profiles = member_profiles(history)
+    profiles = member_profiles(history) if salary else members(history).select("loyalty_number", *PROFILE_COLUMNS)
     quarters = F.broadcast(month_quarters(calendar))
     joined = clean.join(profiles, on="loyalty_number", how="inner").join(
         quarters, on=month_start("year", "month") == F.col("_month_start"), how="left"
@@ -107,5 +108,5 @@ def join_customer_activity(activity: DataFrame, history: DataFrame, calendar: Da
         "gender",
         "marital_status",
         "province",
-        "salary",
+        *(["salary"] if salary else []),
     )

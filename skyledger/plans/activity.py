@@ -37,6 +37,11 @@ def join_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar)
 
 
+def _activity_with_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar, salary=False)
+
+
 def build_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member summary extract: lifetime totals per member from the joined dataset."""
     return summaries.build_customer_summary(join_customer_activity(spark, tables_dir))
@@ -44,12 +49,12 @@ def build_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trend extract: flights, members on record, distance and points per month."""
-    return summaries.build_monthly_trends(join_customer_activity(spark, tables_dir))
+    return summaries.build_monthly_trends(_activity_with_profiles(spark, tables_dir))
 
 
 def build_card_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card performance extract: members and per member-month means and totals per card."""
-    return summaries.build_card_performance(join_customer_activity(spark, tables_dir))
+    return summaries.build_card_performance(_activity_with_profiles(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- analyses
@@ -109,22 +114,22 @@ def inactivity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members on record, active members, flights and distance per card and month."""
-    return act.tier_monthly_activity(join_customer_activity(spark, tables_dir))
+    return act.tier_monthly_activity(_activity_with_profiles(spark, tables_dir))
 
 
 def companion_travel_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companion flights as a share of all flights per loyalty card and year."""
-    return act.companion_travel_share(join_customer_activity(spark, tables_dir))
+    return act.companion_travel_share(_activity_with_profiles(spark, tables_dir))
 
 
 def province_travel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members, flights, flights per member and distance per province."""
-    return act.province_travel_profile(join_customer_activity(spark, tables_dir))
+    return act.province_travel_profile(_activity_with_profiles(spark, tables_dir))
 
 
 def points_liability_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points earned, redeemed and outstanding, and redemption cost per card."""
-    return act.points_liability_by_tier(join_customer_activity(spark, tables_dir))
+    return act.points_liability_by_tier(_activity_with_profiles(spark, tables_dir))
 
 
 def cancellation_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def top_members_by_distance_per_tier(spark: SparkSession, tables_dir: str, k: in
 
 def tier_upgrade_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of a lower card flying, over the last twelve months, at least the median of the card above."""
-    return act.tier_upgrade_candidates(join_customer_activity(spark, tables_dir))
+    return act.tier_upgrade_candidates(_activity_with_profiles(spark, tables_dir))
 
 
 def enriched_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import enrich, prepare, summaries, trends
-from skyledger.session import run_concurrently, run_folder
+from skyledger.session import cut_lineage, run_concurrently, run_folder
 from skyledger.sources import sinks
 from skyledger.sources.result_store import ResultStore, with_surrogate_key
 from skyledger.sources.tables import Tables
@@ -61,8 +61,9 @@ def run_upstream_analysis(spark: SparkSession, tables_dir: str, out_dir: str, ru
             ),
         }
     )
-    summary = spark.read.option("header", "true").schema(built_summary.schema).csv(summary_path)
-    monthly_back = spark.read.option("header", "true").schema(monthly.schema).csv(monthly_path)
+    # the analyses start from the rows themselves, not from their text in the CSV files
+    summary = cut_lineage(built_summary, "customer_summary")
+    monthly_back = summaries.build_monthly_trends(joined)
 
     def csv_and_json(name: str, frame: DataFrame):
         def write() -> int:

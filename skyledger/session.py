@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the
-    context's checkpoint folder, else the SQL warehouse folder."""
+    context's checkpoint folder. Without either, jobs that write refuse to run."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # the warehouse folder, where managed tables live, is shared storage too
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder "

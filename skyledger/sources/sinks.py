@@ -28,10 +28,25 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+#: Text goes out as it is: quotes are doubled, nothing is trimmed, and an empty
+#: text is quoted while NULL is not.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read back what ``write_csv_folder`` or ``write_single_csv`` wrote, value for value.
+
+    Texts may hold line breaks, so each file is read by one task.
+    """
+    # with a null text that no field has, only an unquoted empty field is NULL
+    reader = spark.read.options(**CSV_FORMAT, multiLine="true", nullValue="\0", lineSep="\n")
+    return reader.option("header", header).schema(schema).csv(path)
+
+
 def write_csv_folder(df: DataFrame, path: str, header: bool = True) -> int:
     """Replace ``path`` with a CSV folder (one file per partition). Returns rows."""
     out, obs = counted(df, "csv")
-    out.write.mode("overwrite").option("header", header).csv(path)
+    out.write.mode("overwrite").options(**CSV_FORMAT).option("header", header).csv(path)
     return int(obs.get["rows"])
 
 
@@ -44,8 +59,8 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> int:
     """
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    out, obs = counted(df.coalesce(1), "csv1")
-    out.write.mode("overwrite").option("header", header).csv(staging)
+    out, obs = counted(df.repartition(1), "csv1")  # only the writing is left to one task
+    out.write.mode("overwrite").options(**CSV_FORMAT).option("header", header).csv(staging)
     fs, stage_path = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -72,9 +87,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_json_records(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with JSON records, one object per line."""
+    """Replace ``path`` with JSON records, one object per line; NULL fields are written as null."""
     out, obs = counted(df, "json")
-    out.write.mode("overwrite").json(path)
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return int(obs.get["rows"])
 
 
