@@ -108,7 +108,8 @@ def stretch_rows(width: int, gram: int, words: bool) -> Callable[[Iterator[pa.Re
 def shared_stretches(texts: DataFrame, width: int, gram: int, words: bool) -> DataFrame:
     """Stretches whose anchor occurs more than once, written to the shared folder."""
     found = texts.select("id", "text_key", "text").mapInArrow(stretch_rows(width, gram, words), STRETCH)
-    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # written first: a join can only split a common anchor if neither side was aggregated just before
+    common = cut_lineage(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     return cut_lineage(found.join(common, "anchor", "left_semi"), "stretches")
 
 
