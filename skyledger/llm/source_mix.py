@@ -20,7 +20,7 @@ from skyledger.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that are numbered together when documents are laid end to end.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 #: Sources are listed in one expression; a corpus with more needs coarser ones.
 MAX_SOURCES = 5_000
 
