@@ -28,9 +28,9 @@ NONE = -1
 #: Bits of a hash that number the slots of lookup tables.
 BITS = 20
 #: Words a worker remembers, from one task to the next, before it starts anew.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 800_000
 #: Bytes of text encoded together.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 @dataclass
