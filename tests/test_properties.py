@@ -96,4 +96,5 @@ def test_stored_types_follow_declaration(spark, sf001):
     assert types["churn_risk_score"] == "decimal(5,2)"
     assert types["customer_id"].startswith("varchar") or types["customer_id"] == "string"
     seg = dict(store.read("loyalty_segment_performance").dtypes)
-    assert seg["segment_health_score"] == "decimal(5,2)"
+    assert seg["segment_health_score"] == "decimal(15,2)"
+    assert store.read("loyalty_segment_performance").where("segment_health_score IS NULL").count() == 0
