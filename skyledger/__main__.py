@@ -2,6 +2,7 @@
 
     python -m skyledger list
     python -m skyledger JOB TABLES_DIR [--show N] [--out PATH --format parquet|csv|json]
+                        [--out-dir DIR] [--database NAME]
 
 JOB is the name of a job in ``skyledger.plans`` (for example churn_frequency,
 daily_loyalty_batch or build_customer_summary). The session is created with
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    parser.add_argument("--out-dir", help="folder for the files of a job that writes, replacing those of its last run")
+    parser.add_argument("--database", help="database for the tables of a job that fills some")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -49,10 +52,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error("unknown job or missing tables_dir; try: python -m skyledger list")
+    job = available[args.job]
+    places = {k: v for k, v in (("out_dir", args.out_dir), ("database", args.database)) if v}
+    if not places.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take {' and '.join(places)}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"skyledger-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **places)
     if args.out:
         writer = result.write.mode("overwrite")
         getattr(writer, args.format)(args.out) if args.format != "csv" else writer.option("header", "true").csv(args.out)

@@ -91,7 +91,11 @@ def join_customer_activity(activity: DataFrame, history: DataFrame, calendar: Da
     """The complete joined dataset: clean member-months of known members with
     their profile, imputed salary and calendar quarter. The median salary takes
     a job of its own, which ``salary=False`` spares analyses that do not use it."""
-    clean = merge_duplicate_activity(activity)
+    return join_profiles(merge_duplicate_activity(activity), history, calendar, salary)
+
+
+def join_profiles(clean: DataFrame, history: DataFrame, calendar: DataFrame, salary: bool = True) -> DataFrame:
+    """``join_customer_activity`` for activity that is clean already."""
     profiles = member_profiles(history) if salary else members(history).select("loyalty_number", *PROFILE_COLUMNS)
     quarters = F.broadcast(month_quarters(calendar))
     joined = clean.join(profiles, on="loyalty_number", how="inner").join(

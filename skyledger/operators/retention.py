@@ -47,8 +47,9 @@ def active_retention_rate(active: Column, total: Column) -> tuple[Column, Column
     return retention, F.lit(100.0) - retention
 
 
-def measured_monthly_retention(clean: DataFrame) -> DataFrame:
-    """Retention measured from activity instead of assumed.
+def measured_monthly_retention(clean: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Retention measured from activity instead of assumed. The first and last
+    month are looked up in ``months`` (raw rows of members), by default in ``clean``.
 
     A member is active in a month with flights > 0 in clean activity. For
     every month from the first to the last month present: active members;
@@ -85,7 +86,7 @@ def measured_monthly_retention(clean: DataFrame) -> DataFrame:
         F.count_if(before & ~now).alias("lapsed_members"),
         F.count_if(before).alias("_prior"),
     )
-    span = clean.agg(F.min(idx).alias("lo"), F.max(idx).alias("hi")).first()  # two numbers
+    span = (clean if months is None else months).agg(F.min(idx).alias("lo"), F.max(idx).alias("hi")).first()  # two numbers
     if span["lo"] is None:
         return monthly.limit(0).select(
             F.lit(None).cast("string").alias("year_month"),

@@ -7,6 +7,9 @@ shuffle) is needed for it.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,30 +97,28 @@ def dataset_summary(
     summary: DataFrame, joined: DataFrame, calendar: DataFrame, activity: DataFrame, history: DataFrame
 ) -> DataFrame:
     """One-row run summary: one aggregate over the member summary, one over
-    the joined rows and a row count per raw table, folded into a single row
-    (the one-row results are unioned, not cross joined)."""
-    from skyledger.operators.quality import scalars_row
-
-    members = summary.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("total_flights_lifetime").alias("flights"),
-        F.count_distinct("loyalty_card").alias("cards"),
-        F.count_distinct("education").alias("levels"),
-    )
-    periods = joined.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
-    counts = scalars_row(
-        {
-            "total_customers": members.select("n"),
-            "_flights": members.select("flights"),
-            "loyalty_card_types": members.select("cards"),
-            "education_levels": members.select("levels"),
-            "total_flight_records": periods.agg(F.sum("rows")),
-            "time_periods": periods.agg(F.count(F.lit(1))),
-            "calendar_records": calendar.agg(F.count(F.lit(1))),
-            "flight_activity_records": activity.agg(F.count(F.lit(1))),
-            "loyalty_history_records": history.agg(F.count(F.lit(1))),
-        }
-    )
+    the joined rows and a row count per raw table. Each gives its figures as
+    rows (name, value), which are folded into a single row."""
+    rows = F.count(F.lit(1))
+    periods = joined.groupBy("year", "month").agg(rows.alias("rows"))
+    parts = [
+        summary.agg(
+            rows.alias("total_customers"),
+            F.sum("total_flights_lifetime").alias("_flights"),
+            F.count_distinct("loyalty_card").alias("loyalty_card_types"),
+            F.count_distinct("education").alias("education_levels"),
+        ),
+        periods.agg(F.sum("rows").alias("total_flight_records"), rows.alias("time_periods")),
+        calendar.agg(rows.alias("calendar_records")),
+        activity.agg(rows.alias("flight_activity_records")),
+        history.agg(rows.alias("loyalty_history_records")),
+    ]
+    names = [c for part in parts for c in part.columns]
+    figures = [
+        part.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value")) for c in part.columns])))
+        for part in parts
+    ]
+    counts = reduce(DataFrame.unionByName, figures).agg(*[F.max(F.when(F.col("name") == c, F.col("value"))).alias(c) for c in names])
     return counts.select(
         F.coalesce("total_customers", F.lit(0)).alias("total_customers"),
         F.coalesce("total_flight_records", F.lit(0)).alias("total_flight_records"),
@@ -129,3 +130,26 @@ def dataset_summary(
         "flight_activity_records",
         "loyalty_history_records",
     )
+
+
+def summary_document(figures: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """The run summary as one nested object, for export as JSON."""
+    return figures.select(
+        F.lit(str(run_date or dt.date.today())).alias("analysis_date"),
+        "total_customers",
+        "total_flight_records",
+        "avg_flights_per_customer",
+        "loyalty_card_types",
+        "education_levels",
+        "time_periods",
+        F.struct(
+            F.col("calendar_records").alias("calendar"),
+            F.col("flight_activity_records").alias("flight_activity"),
+            F.col("loyalty_history_records").alias("loyalty_history"),
+        ).alias("datasets_processed"),
+        F.struct(
+            F.lit("csv").alias("summary_extracts"),
+            F.lit("csv,json").alias("analyses"),
+            F.lit("parquet").alias("joined_datasets"),
+        ).alias("export_status"),
+    ).coalesce(1)

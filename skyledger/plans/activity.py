@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import activity as act
 from skyledger.operators import approx, audits, churn, enrich, prepare, summaries
-from skyledger.session import cut_lineage
+from skyledger.session import cut_lineage, output_folder
+from skyledger.sources import sinks
+from skyledger.sources.result_store import job_store, with_surrogate_key
 from skyledger.sources.tables import Tables
 
 
@@ -72,34 +74,58 @@ def education_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.education_analysis(cut_lineage(build_customer_summary(spark, tables_dir)))
 
 
-def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row summary of the upstream analysis: members, records, tiers, levels, months, raw counts."""
+def dataset_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-row summary of the upstream analysis (members, records, tiers, levels,
+    months, raw counts), also exported as one nested JSON object."""
     t = Tables(spark, tables_dir)
     joined = cut_lineage(prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar))
-    return summaries.dataset_summary(
+    figures = summaries.dataset_summary(
         summaries.build_customer_summary(joined), joined, t.calendar, t.flight_activity, t.loyalty_history
     )
+    figures = cut_lineage(figures, "dataset_summary")
+    path = f"{output_folder(spark, 'dataset_summary', out_dir)}/analysis_summary"
+    sinks.write_json_records(summaries.summary_document(figures), path)
+    return figures
 
 
-def churn_from_activity(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    """Activity-based churn per member: last flight month, lifetime totals and RFM score."""
-    return churn.churn_from_activity(join_customer_activity(spark, tables_dir), as_of)
+def _activity_churn(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    return churn.churn_from_activity(_activity_with_profiles(spark, tables_dir), as_of)
+
+
+def churn_from_activity(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = dt.date(2025, 1, 1),
+    out_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Activity-based churn per member: last flight month, lifetime totals and RFM
+    score. Fills the churn_analysis table, with a surrogate id, and returns its rows."""
+    rows = _activity_churn(spark, tables_dir, as_of)
+    store, _ = job_store(spark, "churn_from_activity", out_dir, database)
+    store.replace({"churn_analysis": with_surrogate_key(rows)})
+    return store.read("churn_analysis").select(*rows.columns)
 
 
 def churn_by_tier_education(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members per churn category, loyalty card and education level (activity-based churn)."""
-    return churn.churn_by_tier_education(churn_from_activity(spark, tables_dir))
+    return churn.churn_by_tier_education(_activity_churn(spark, tables_dir))
 
 
 def churn_label_vs_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed cancellation rate per rule-based churn category."""
     t = Tables(spark, tables_dir)
-    return churn.churn_label_vs_score(churn_from_activity(spark, tables_dir), prepare.members(t.loyalty_history))
+    return churn.churn_label_vs_score(_activity_churn(spark, tables_dir), prepare.members(t.loyalty_history))
 
 
-def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of each first-flight cohort flying in every later month."""
-    return act.cohort_retention(merge_duplicate_activity(spark, tables_dir))
+def cohort_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """Share of each first-flight cohort flying in every later month. Fills the
+    retention_analysis table and returns its rows."""
+    activity = Tables(spark, tables_dir).flight_activity
+    rows = act.cohort_retention(prepare.merge_duplicate_activity(activity), activity.where("loyalty_number IS NOT NULL"))
+    store, _ = job_store(spark, "cohort_retention", out_dir, database)
+    store.replace({"retention_analysis": rows})
+    return store.read("retention_analysis").select(*rows.columns)
 
 
 def rolling_three_month_flights(spark: SparkSession, tables_dir: str) -> DataFrame:

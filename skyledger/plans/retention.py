@@ -32,7 +32,8 @@ def monthly_retention_measured(spark: SparkSession, tables_dir: str) -> DataFram
     from skyledger.operators.prepare import merge_duplicate_activity
     from skyledger.operators.retention import measured_monthly_retention
 
-    return measured_monthly_retention(merge_duplicate_activity(Tables(spark, tables_dir).flight_activity))
+    activity = Tables(spark, tables_dir).flight_activity
+    return measured_monthly_retention(merge_duplicate_activity(activity), activity.where("loyalty_number IS NOT NULL"))
 
 
 def retention_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

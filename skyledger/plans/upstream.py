@@ -13,12 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators import enrich, prepare, summaries, trends
-from skyledger.session import cut_lineage, run_concurrently, run_folder
+from skyledger.session import cut_lineage, output_folder, run_concurrently
 from skyledger.sources import sinks
-from skyledger.sources.result_store import ResultStore, with_surrogate_key
+from skyledger.sources.result_store import job_store, with_surrogate_key
 from skyledger.sources.tables import Tables
 from skyledger.plans.activity import (
     BUILD_CARD_PERFORMANCE_SQL,
@@ -87,35 +86,24 @@ def run_upstream_analysis(spark: SparkSession, tables_dir: str, out_dir: str, ru
     written.append(("customer_flight_enhanced", first["customer_flight_enhanced"]))
 
     figures = summaries.dataset_summary(summary, joined, t.calendar, t.flight_activity, t.loyalty_history)
-    nested = figures.select(
-        F.lit(str(run_date or dt.date.today())).alias("analysis_date"),
-        "total_customers",
-        "total_flight_records",
-        "avg_flights_per_customer",
-        "loyalty_card_types",
-        "education_levels",
-        "time_periods",
-        F.struct(
-            F.col("calendar_records").alias("calendar"),
-            F.col("flight_activity_records").alias("flight_activity"),
-            F.col("loyalty_history_records").alias("loyalty_history"),
-        ).alias("datasets_processed"),
-        F.struct(
-            F.lit("csv").alias("summary_extracts"),
-            F.lit("csv,json").alias("analyses"),
-            F.lit("parquet").alias("joined_datasets"),
-        ).alias("export_status"),
+    written.append(
+        ("analysis_summary", sinks.write_json_records(summaries.summary_document(figures, run_date), f"{out}/json/analysis_summary"))
     )
-    written.append(("analysis_summary", sinks.write_json_records(nested.coalesce(1), f"{out}/json/analysis_summary")))
     return spark.createDataFrame(written, "output_name string, rows bigint")
 
 
-def upstream_loyalty_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the upstream analysis into a fresh folder under the shared root."""
-    return run_upstream_analysis(spark, tables_dir, run_folder(spark, "upstream_loyalty_analysis"))
+def upstream_loyalty_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the upstream analysis into ``out_dir`` or a fresh folder under the shared root."""
+    return run_upstream_analysis(spark, tables_dir, output_folder(spark, "upstream_loyalty_analysis", out_dir))
 
 
-def fill_analysis_tables(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+def fill_analysis_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = dt.date(2025, 1, 1),
+    out_dir: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
     """Fill the activity-based churn table (with a surrogate id) and the
     cohort retention table; returns one row per table with its row count.
 
@@ -126,25 +114,16 @@ def fill_analysis_tables(spark: SparkSession, tables_dir: str, as_of: dt.date =
     from skyledger.operators.churn import churn_from_activity
 
     t = Tables(spark, tables_dir)
-    root = run_folder(spark, "fill_analysis_tables")
-    store = ResultStore(spark, f"{root}/tables", database=f"loyalty_{root.rsplit('/', 1)[-1][:8]}")
-    store.create_tables(("churn_analysis", "retention_analysis"))
-    run_ts = dt.datetime.now().replace(microsecond=0)
-    joined_path = f"{root}/customer_flight_complete"
-    sinks.write_parquet(prepare.join_customer_activity(t.flight_activity, t.loyalty_history, t.calendar), joined_path)
-    joined = spark.read.parquet(joined_path)
-    churn = with_surrogate_key(churn_from_activity(joined, as_of))
-    cohorts = act.cohort_retention(prepare.merge_duplicate_activity(t.flight_activity))
-    staged = run_concurrently(
+    store, _ = job_store(spark, "fill_analysis_tables", out_dir, database)
+    clean = cut_lineage(prepare.merge_duplicate_activity(t.flight_activity), "member_months")
+    joined = prepare.join_profiles(clean, t.loyalty_history, t.calendar, salary=False)
+    rows = store.replace(
         {
-            "churn_analysis": lambda: store.stage("churn_analysis", churn, "fill", run_ts),
-            "retention_analysis": lambda: store.stage("retention_analysis", cohorts, "fill", run_ts),
+            "churn_analysis": with_surrogate_key(churn_from_activity(joined, as_of)),
+            "retention_analysis": act.cohort_retention(clean),
         }
     )
-    store.publish({name: folder for name, (folder, _) in staged.items()})
-    return spark.createDataFrame(
-        [(name, int(obs.get["rows"])) for name, (_, obs) in staged.items()], "table_name string, rows bigint"
-    )
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
 
 
 # ------------------------------------------------------------------------ SQL

@@ -7,10 +7,13 @@ here, so outputs always land on storage every executor can reach.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("skyledger")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the
@@ -31,6 +34,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/skyledger/{job}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where ``job`` writes its files: ``out_dir``, where a run replaces what the
+    one before left, or a fresh folder. The place is logged."""
+    folder = out_dir.rstrip("/") if out_dir else run_folder(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
 def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and return the
     written copy.

@@ -100,14 +100,6 @@ def write_text(lines: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def export_table_csv(spark: SparkSession, table_or_query: str, path: str) -> int:
-    """Export a catalog table (by name) or the result of a SQL query as a CSV
-    folder with a header."""
-    text = table_or_query.strip()
-    df = spark.sql(text) if " " in text else spark.table(text)
-    return write_csv_folder(df, path)
-
-
 # --------------------------------------------------------------------------- #
 # Bulk-load text: tab separated, no header or quotes, backslash escapes
 
