@@ -32,7 +32,7 @@ KEPT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
 def _pieces(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             data, offsets = ta.byte_view(batch.column("text"))
             lists = batch.column("stretches")
             start, windows, anchor, digest_a, digest_b, blocks = (lists.flatten().field(i) for i in range(6))
@@ -95,7 +95,7 @@ def _spans(width: int):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes outside the spans."""
-    for batch in batches:
+    for batch in ta.small_batches(batches):
         data, offsets = ta.byte_view(batch.column("text"))
         row, begin, end = rp.flat_spans(batch.column("spans"))
         gone = ta.covered(len(data), begin + offsets[row], end + offsets[row])

@@ -43,6 +43,13 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of near CHUNK_BYTES of text, as work arrays take many times its size."""
+    for batch in batches:
+        for a, b in chunks(byte_view(batch.column(column))[1]):
+            yield batch.slice(a, b - a)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the offsets of the documents in words."""
     solid = ~WHITE[data]
