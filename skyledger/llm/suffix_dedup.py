@@ -119,7 +119,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str =
     names cannot clash.
     """
     texts = rp.keyed(docs, id_column, text_column)
-    shared = rp.shared_stretches(texts, width, gram=max(1, width * 4 // 25), words=False)
+    shared = rp.shared_stretches(texts, width, gram=max(1, width // 3), words=False)
     distinct = cut_lineage(rp.samples(shared), "distinct_stretches")
     nbytes = F.sum(F.col("windows") + width - 1)
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.ceil(nbytes / BLOCK_BYTES).alias("blocks")).where("n > 1")
@@ -136,5 +136,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str =
         "digest_a", "digest_b", f"array(named_struct('from', 0, 'to', int(windows + {width - 1}))) AS spans"
     )
     repeated = found.unionByName(whole).groupBy("digest_a", "digest_b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # written first, so that the join can split a stretch that many texts have
+    repeated = cut_lineage(repeated, "repeated_spans")
     marked = texts.join(rp.spans_by_text(shared, repeated).hint("merge"), ["id", "text_key"], "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(_cut, KEPT)

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from skyledger.llm import substring_dedup, suffix_dedup
+from skyledger.llm import substring_dedup, suffix_arrays, suffix_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,3 +76,18 @@ def test_repeated_rows_and_null_ids_are_occurrences(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remove_repeated_passages(docs).collect() == []
+
+
+def test_suffix_arrays_find_what_counting_finds():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        common = rng.integers(97, 99, 60).astype(np.uint8)
+        pieces = [
+            np.concatenate((rng.integers(97, 100, rng.integers(0, 9)).astype(np.uint8), common[rng.integers(0, 20) : rng.integers(20, 60)]))
+            for _ in range(rng.integers(1, 6))
+        ]
+        data, offsets, width = np.concatenate(pieces), np.cumsum([0, *map(len, pieces)]), int(rng.integers(3, 25))
+        windows = [[p[i : i + width].tobytes() if i + width <= len(p) else None for i in range(len(p))] for p in pieces]
+        counts = Counter(w for own in windows for w in own if w is not None)
+        expected = [counts[w] > 1 for own in windows for w in own]
+        assert suffix_arrays.repeated_starts(data, offsets, np.array([0, len(data)]), width).tolist() == expected
