@@ -66,7 +66,7 @@ def lay_out(rows: DataFrame, sources: DataFrame) -> DataFrame:
     inside = Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     within = placed.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     start = (F.col("offset") + F.col("within")).alias("start")
-    return within.join(offsets, ["source_no", "bucket"]).select(*rows.columns, "source_no", "source_size", "target", start)
+    return within.join(offsets.hint("merge"), ["source_no", "bucket"]).select(*rows.columns, "source_no", "source_size", "target", start)
 
 
 def _chance(*of: Column) -> Column:
@@ -134,7 +134,8 @@ def _taken(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     pieces = placed.where("size > 0").select("source_no", "start", "size", F.explode(spanned).alias("block"))
     begin = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     until = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    return pieces.join(slots, ["source_no", "block"]).select("source_no", "start", "pass", begin.alias("from"), until.alias("to"))
+    # slots grow with the corpus, though they are estimated as few: never broadcast them
+    return pieces.join(slots.hint("merge"), ["source_no", "block"]).select("source_no", "start", "pass", begin.alias("from"), until.alias("to"))
 
 
 def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, *others: Column) -> DataFrame:
@@ -168,7 +169,7 @@ def mix_sources(
     taken = _taken(placed, draw_slots(sources, block_words, shard_slots, max_repeats, seed), block_words)
     sums = taken.groupBy("source_no", "start").agg(F.sum(F.col("to") - F.col("from")).alias("words"))
     own = F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).cast("long")
-    return placed.join(sums, ["source_no", "start"], "left").select("doc_id", "size", "source_size", "target", own.alias("taken"))
+    return placed.join(sums.hint("merge"), ["source_no", "start"], "left").select("doc_id", "size", "source_size", "target", own.alias("taken"))
 
 
 def mixed_texts(
@@ -199,5 +200,5 @@ def mixed_texts(
     part = lambda w, p: F.slice(w, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int"))
     cut = let(words, lambda w: F.array_join(F.flatten(F.transform("parts", lambda p: part(w, p))), ""))
     text = F.when(F.col("words") == F.col("size"), F.col(f"row.{text_column}")).otherwise(cut)
-    mixed = placed.where("size > 0").join(parts, ["source_no", "start"])
+    mixed = placed.where("size > 0").join(parts.hint("merge"), ["source_no", "start"])
     return mixed.select(*(text.alias(c) if c == text_column else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
