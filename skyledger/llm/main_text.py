@@ -35,8 +35,11 @@ MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|header|login|masthead|menu|modal"
     r"|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
-#: Cost of going against what the page itself says, and of telling neighbours and siblings apart.
-NAMED, NEIGHBOUR, SIBLING = 8.0, 0.5, 0.25
+#: Cost of telling neighbours and siblings apart, and the most that the classifier's score can cost.
+NEIGHBOUR, SIBLING, MOST_SCORE = 0.5, 0.25, 4.0
+#: Cost of going against what the page itself says: for a long text, and what a short one adds. The
+#: features of a few words say little; those of a long text outweigh a name that only describes the layout.
+NAMED, NAMED_SHORT, SHORT_WORDS = 2.0, 5.0, 25
 
 
 @dataclass
@@ -65,19 +68,34 @@ class _Reader(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        said = self.open[-1][1] if self.open else 0
-        if said >= 0 and tag not in INLINE:
-            inside = any(name in CONTENT for name, _, _ in self.open)
-            marked = tag not in ("html", "body") and any(v and MARKS.search(v) for k, v in attrs if k in ("class", "id", "role"))
-            if marked or (tag in SURROUNDING and not (tag == "header" and inside)):
-                said = -1
-            elif tag in CONTENT:
-                said = 1
+        if tag not in INLINE:
+            said = self.said_by(tag, attrs)
+        else:
+            said = self.open[-1][1] if self.open else 0
         self.elements += 1
         self.open.append((tag, said, self.elements))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def said_by(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """What the page says of the text in a new element: as Section.named.
+
+        An article or main element ends what the class of an outer element says,
+        but not within another article, where it is a comment or a reference. One
+        that is marked itself says nothing.
+        """
+        outer = self.open[-1][1] if self.open else 0
+        if outer < 0 and tag not in CONTENT:
+            return outer
+        marked = tag not in ("html", "body") and any(v and MARKS.search(v) for k, v in attrs if k in ("class", "id", "role"))
+        if tag in CONTENT:
+            if outer < 0 and (marked or any(name == "article" or name in SURROUNDING for name, _, _ in self.open)):
+                return outer
+            return 0 if marked else 1
+        if marked or (tag in SURROUNDING and not (tag == "header" and any(name in CONTENT for name, _, _ in self.open))):
+            return -1
+        return outer
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
@@ -177,8 +195,9 @@ def extract(html: str, weights: np.ndarray) -> str:
     sections = read_sections(html)
     if not sections:
         return ""
-    scores = np.clip(section_features(sections) @ weights, -4, 4).tolist()
-    costs = [s + NAMED * section.named for s, section in zip(scores, sections, strict=True)]
+    features = section_features(sections)
+    names = NAMED + NAMED_SHORT * np.exp(-np.exp(features[:, 1]) / SHORT_WORDS)
+    costs = (np.clip(features @ weights, -MOST_SCORE, MOST_SCORE) + names * [s.named for s in sections]).tolist()
     edges = [(k - 1, k, NEIGHBOUR) for k in range(1, len(sections))]
     last: dict[int, int] = {}
     for k, s in enumerate(sections):
@@ -197,6 +216,8 @@ def train(pages: DataFrame, most_pages: int = 2_000, id_column: str = "page_id",
             rows = []
             for html in batch.column("html").to_pylist():
                 sections = read_sections(html)
+                if not any(s.named > 0 for s in sections):
+                    continue  # all that is named may stand in a layout class
                 rows += [(f.tolist(), s.named) for f, s in zip(section_features(sections), sections, strict=True) if s.named][:50]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows], pa.int64())], ["features", "named"])
 

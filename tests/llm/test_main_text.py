@@ -47,6 +47,25 @@ def test_pages_without_names_are_cut_by_what_is_learned(spark):
     assert sum(r.text == r.row.want for r in got) >= 0.95 * len(rows)
 
 
+def test_layout_classes_do_not_lose_the_article(spark):
+    """Pages made up for the test, whose outer elements have classes that only describe the layout."""
+    text = [" ".join(f"Sentence {i} of part {k} has some more words in it." for i in range(6)) for k in range(5)]
+    body, menu = "".join(f"<p>{t}</p>" for t in text), "<ul>" + "<li><a href='#'>Go</a></li>" * 8 + "</ul>"
+    around = lambda start, end: f"<body><nav>{menu}</nav>{start}{body}{end}<footer>© me</footer></body>"
+    plain = [around(f'<div class="{c}"><div>', "</div></div>") for c in ("site has-sidebar", "page no-sidebar", "post comments-open", "elementor-widget")]
+    inner = [around('<div class="site has-sidebar"><article>', '</article><div class="ad">Buy now.</div></div>'), around('<main class="no-sidebar">', "</main>")]
+    known = [around("<article>", "</article>")] * 20
+    pages = spark.createDataFrame(list(enumerate(plain + inner + known)), "page_id long, html string")
+    assert [r.text for r in main_text.extract_main_text(pages, ["page_id"]).orderBy("row.page_id").collect()] == [" ".join(text)] * 26
+
+
+def test_articles_within_marked_parts():
+    said = lambda html: [s.named for s in main_text.read_sections(html)]
+    assert said('<div class="has-sidebar">a<article>b</article></div>') == [-1, 1]
+    assert said('<article>a<div id="comments"><article>b</article></div></article>') == [1, -1]
+    assert said("<aside><article>b</article></aside>") == [-1]
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
