@@ -6,9 +6,9 @@ for being called boilerplate; sections that follow each other, or stand in the
 same element, cost something if they are told apart. The cheapest labelling is a
 minimum cut of this graph, found by maximum flow.
 
-The classifier is trained on pages that name their parts by themselves (article,
-nav, footer and so on), from features that do not use those names, and so also
-serves pages that use none.
+The classifier starts from fixed weights. Pages that name their parts by themselves
+(article, nav, footer and so on) refine them, from features that do not use those
+names, and so also serve pages that use none.
 """
 
 from __future__ import annotations
@@ -41,6 +41,12 @@ NEIGHBOUR, SIBLING, MOST_SCORE = 0.5, 0.25, 4.0
 #: features of a few words say little; those of a long text outweigh a name that only describes the layout.
 NAMED, NAMED_SHORT, SHORT_WORDS = 2.0, 5.0, 25
 
+#: Weights of the features before any page has refined them, in the order of section_features: text in
+#: long blocks that holds much of the page is content, links are not; depth and place say nothing yet.
+START_WEIGHTS = (-3.5, 0.3, 0.8, -4.0, 0.1, 3.0, 0.0, 0.0)
+#: How many sections it takes to move the weights far from these.
+START_SECTIONS = 10
+
 
 @dataclass
 class Section:
@@ -208,29 +214,43 @@ def extract(html: str, weights: np.ndarray) -> str:
     return " ".join(b for s, keep in zip(sections, chosen, strict=True) if keep for b in s.blocks)
 
 
+def fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression of ``y`` on the features ``x``, held near the start weights."""
+    start = np.array(START_WEIGHTS)
+    hold, sign = START_SECTIONS + 0.01 * len(x), 1 - 2 * y
+    loss = lambda w: np.logaddexp(0, sign * (x @ w)).sum() + hold / 2 * ((w - start) ** 2).sum()
+    w, now = start, loss(start)
+    for _ in range(30):  # Newton steps, halved while they lead uphill
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold * np.eye(len(w)), x.T @ (p - y) + hold * (w - start))
+        while (after := loss(w - step)) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if now - after <= 1e-9 * now:
+            break
+        w, now = w - step, after
+    return w
+
+
 def train(pages: DataFrame, most_pages: int = 2_000, id_column: str = "page_id", html_column: str = "html") -> np.ndarray:
-    """Logistic regression on the named sections of at most ``most_pages`` pages, chosen by a hash of the id."""
+    """Weights refined by the named sections of at most ``most_pages`` pages, chosen by a hash of the id."""
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            features, content = [np.empty((0, 8))], [np.empty(0, bool)]
             for html in batch.column("html").to_pylist():
                 sections = read_sections(html)
-                if not any(s.named > 0 for s in sections):
-                    continue  # all that is named may stand in a layout class
-                rows += [(f.tolist(), s.named) for f, s in zip(section_features(sections), sections, strict=True) if s.named][:50]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows], pa.int64())], ["features", "named"])
+                said = np.array([s.named for s in sections], int)
+                if (said > 0).any():  # else all that is named may stand in a layout class
+                    features.append(section_features(sections)[said != 0][:50])
+                    content.append(said[said != 0][:50] > 0)
+            # one row of packed numbers a batch: small enough to gather
+            packed = [pa.array([np.concatenate(part).tobytes()], pa.binary()) for part in (features, content)]
+            yield pa.RecordBatch.from_arrays(packed, ["features", "content"])
 
     chosen = pages.where(F.col(html_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(most_pages)
-    rows = chosen.select(F.col(html_column).alias("html")).mapInArrow(named, "features array<double>, named long").collect()
-    x = np.array([r.features for r in rows]).reshape(len(rows), 8)
-    y = np.array([r.named > 0 for r in rows], float)
-    w = np.zeros(8)
-    for _ in range(30 if len(rows) else 0):  # Newton steps, with a ridge that keeps weights bounded
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 0.01 * np.eye(8)
-        w -= np.linalg.solve(hessian, x.T @ (p - y) / len(x) + 0.01 * w)
-    return w
+    rows = chosen.select(F.col(html_column).alias("html")).mapInArrow(named, "features binary, content binary").collect()
+    x = np.frombuffer(b"".join(r.features for r in rows)).reshape(-1, 8)
+    return fit(x, np.frombuffer(b"".join(r.content for r in rows), bool).astype(float))
 
 
 def extract_main_text(pages: DataFrame, kept: list[str], id_column: str = "page_id", html_column: str = "html") -> DataFrame:

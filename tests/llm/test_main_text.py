@@ -66,6 +66,15 @@ def test_articles_within_marked_parts():
     assert said("<aside><article>b</article></aside>") == [-1]
 
 
+def test_tables_in_which_no_page_names_its_parts(spark):
+    """Made up for the test: plain div and p pages only."""
+    text = " ".join(f"Sentence {i} of this text has some more words in it." for i in range(40))
+    menu = "".join(f"<li><a href='#'>m{i}</a></li>" for i in range(8))
+    plain = f"<body><div><ul>{menu}</ul></div><div><p>{text}</p><p>{text}</p></div><div><a href='#'>Imprint</a></div></body>"
+    pages = spark.createDataFrame([(1, plain), (2, f"<p>{text}</p>")], "page_id long, html string")
+    assert [r.text for r in main_text.extract_main_text(pages, ["page_id"]).orderBy("row.page_id").collect()] == [f"{text} {text}", text]
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
