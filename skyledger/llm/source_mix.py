@@ -10,8 +10,6 @@ functions, and all draws are hashes, so that reruns agree.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from skyledger.session import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that are numbered together when documents are laid end to end.
 BUCKET_ROWS = 2_000
-#: Sources are listed in one expression; a corpus with more needs coarser ones.
-MAX_SOURCES = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max_repeats: int) -> DataFrame:
@@ -58,7 +54,7 @@ def lay_out(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """
     order = F.xxhash64(F.lit("order"), "doc_id", "size")
     known = sources.select(F.col("source").alias("of"), "source_no", (F.floor(F.col("rows") / BUCKET_ROWS) + 1).alias("buckets"), "source_size", "target")
-    placed = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    placed = rows.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     placed = placed.withColumn("place", order).withColumn("bucket", F.pmod("place", "buckets"))
     bucket_sizes = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,26 +77,19 @@ def draw_slots(sources: DataFrame, block_words: int, shard_slots: int, max_repea
     left over are a multinomial draw by the fractions. So shares hold in every
     shard, and totals stay within a few slots of the targets.
     """
-    spark = sources.sparkSession
-    known = sources.where("source_size > 0").orderBy("source_no").limit(MAX_SOURCES + 1).collect()
-    if len(known) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
-    slots = [r.target / block_words for r in known]
-    shards = max(1, round(sum(slots) / shard_slots))
-    expected = [s / shards for s in slots]
-    left = [e - math.floor(e) for e in expected]
-    draws, low, entries = round(sum(left)), 0.0, []
-    for r, e, part in zip(known, expected, left, strict=True):
-        high = low + part / (sum(left) or 1)
-        blocks = -(-r.source_size // block_words)
-        entries.append(F.struct(*(F.lit(v).alias(k) for k, v in (("source_no", r.source_no), ("blocks", blocks), ("whole", math.floor(e)), ("low", low), ("high", high)))))
-        low = high
-    if not entries:
-        return spark.createDataFrame([], "source_no int, block long, pass long, shard long")
-    drawn = F.transform(F.sequence(F.lit(1), F.lit(draws)), lambda k: _chance(F.lit(seed), F.col("id"), k)) if draws else F.array().cast("array<double>")
-    counts = spark.range(shards).withColumn("drawn", drawn).select(F.col("id").alias("shard"), "drawn", F.inline(F.array(*entries)))
-    won = F.size(F.filter("drawn", lambda u: (u >= F.col("low")) & (u < F.col("high"))))
-    counts = counts.select("shard", "source_no", "blocks", (F.col("whole") + won).cast("long").alias("slots"))
+    blocks = F.ceil(F.col("source_size") / block_words).alias("blocks")
+    # blocks of small sources are not full: so many of them hold the target
+    known = sources.where("source_size > 0").select("source_no", blocks, (F.col("target") * blocks / F.col("source_size")).alias("slots"))
+    shards = max(1, round((known.agg(F.sum("slots")).first()[0] or 0) / shard_slots))
+    expected = F.col("slots") / shards
+    known = known.select("source_no", "blocks", F.floor(expected).alias("whole"), (expected - F.floor(expected)).alias("left"))
+    # each source wins the draws from ``low`` to ``high``, where the source before it ends
+    by_number = Window.orderBy("source_no")
+    known = known.withColumn("high", F.sum("left").over(by_number.rowsBetween(Window.unboundedPreceding, 0)))
+    known = cut_lineage(known.withColumn("low", F.lag("high", 1, 0.0).over(by_number)), "source_slots")
+    count, total = known.agg(F.count("*"), F.coalesce(F.max("high"), F.lit(0.0))).first()
+    whole = known.where("whole > 0").select("source_no", "blocks", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("shard"), F.col("whole").alias("slots"))
+    counts = whole.unionByName(_won(known, shards, round(total), count, total, seed)).groupBy("source_no", "shard").agg(F.first("blocks").alias("blocks"), F.sum("slots").alias("slots"))
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("slots").over(earlier), F.lit(0))
     turns = counts.withColumn("first", first).where("slots > 0").select("shard", "source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("turn"))
@@ -109,6 +98,20 @@ def draw_slots(sources: DataFrame, block_words: int, shard_slots: int, max_repea
     return turns.select("source_no", _permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), F.col("pass")).alias("block"), "pass", "shard")
 
 
+def _won(known: DataFrame, shards: int, draws: int, count: int, total: float, seed: int) -> DataFrame:
+    """source_no, blocks, shard and slots (always 1) for each of the ``draws`` of every shard.
+
+    Draws meet the sources in as many buckets of equal width as there are sources,
+    so that a draw is compared with two of them on average.
+    """
+    bucket = lambda at: F.floor(at / (total or 1.0) * count)
+    ranges = known.where("high > low").withColumn("bucket", F.explode(F.sequence(bucket(F.col("low")), bucket(F.col("high")))))
+    index = F.col("id")
+    drawn = known.sparkSession.range(shards * draws).select(F.floor(index / max(draws, 1)).alias("shard"), (index % max(draws, 1) + 1).cast("int").alias("k"))
+    drawn = drawn.select("shard", (_chance(F.lit(seed), F.col("shard"), F.col("k")) * total).alias("at")).withColumn("bucket", bucket(F.col("at")))
+    return drawn.join(ranges, "bucket").where("at >= low and at < high").select("source_no", "blocks", "shard", F.lit(1).cast("long").alias("slots"))
+
+
 def _permuted(index: Column, n: Column, *of: Column) -> Column:
     """A permutation of 0 to n - 1 that depends on ``of``.
 
@@ -164,7 +167,7 @@ def mix_sources(
     empty table gives an empty result. Other columns are not read.
     """
     rows = cut_lineage(_sized(docs, id_column, text_column, source_column), "sizes")
-    sources = source_targets(rows, weights, share, max_repeats)
+    sources = cut_lineage(source_targets(rows, weights, share, max_repeats), "sources")
     placed = cut_lineage(lay_out(rows, sources), "places")
     taken = _taken(placed, draw_slots(sources, block_words, shard_slots, max_repeats, seed), block_words)
     sums = taken.groupBy("source_no", "start").agg(F.sum(F.col("to") - F.col("from")).alias("words"))
@@ -192,7 +195,7 @@ def mixed_texts(
     """
     row = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
     rows = _sized(docs, id_column, text_column, source_column, row)
-    sources = source_targets(_sized(docs, id_column, text_column, source_column), weights, share, max_repeats)
+    sources = cut_lineage(source_targets(_sized(docs, id_column, text_column, source_column), weights, share, max_repeats), "sources")
     placed = cut_lineage(lay_out(rows, sources), "places")
     taken = _taken(placed, draw_slots(sources, block_words, shard_slots, max_repeats, seed), block_words)
     parts = taken.groupBy("source_no", "start", "pass").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts"), F.sum(F.col("to") - F.col("from")).alias("words"))

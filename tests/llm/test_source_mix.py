@@ -60,6 +60,15 @@ def test_mixed_texts_hold_what_is_taken(spark, rows):
     assert sum(words.values()) == source_mix.mix_sources(docs).agg(F.sum("taken")).first()[0]
 
 
+def test_many_sources(spark):
+    """Made up for the test: 6,000 sources of one or two short texts each, and one large one."""
+    names = [f"s{i % 6000}.example" for i in range(9000)] + ["large"] * 300
+    docs = spark.createDataFrame([(i, "w " * (40 + i % 90), s) for i, s in enumerate(names)], "doc_id long, text string, source string")
+    got = source_mix.mix_sources(docs, shard_slots=20_000).collect()
+    assert len(got) == len(names) and all(0 <= r.taken <= 2 * r.size for r in got)
+    assert sum(r.taken for r in got) == pytest.approx(1.5 * sum(r.size for r in got), rel=0.05)
+
+
 def test_permutation_loses_nothing(spark):
     for n in (1, 2, 3, 10, 97, 1000):
         index = source_mix._permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5))
