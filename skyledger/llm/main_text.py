@@ -241,9 +241,9 @@ def train(pages: DataFrame, most_pages: int = 2_000, id_column: str = "page_id",
                 sections = read_sections(html)
                 said = np.array([s.named for s in sections], int)
                 if (said > 0).any():  # else all that is named may stand in a layout class
-                    features.append(section_features(sections)[said != 0][:50])
-                    content.append(said[said != 0][:50] > 0)
-            # one row of packed numbers a batch: small enough to gather
+                    features.append(section_features(sections)[said != 0])
+                    content.append(said[said != 0] > 0)
+            # one row of packed numbers a batch: small enough to gather from long pages too
             packed = [pa.array([np.concatenate(part).tobytes()], pa.binary()) for part in (features, content)]
             yield pa.RecordBatch.from_arrays(packed, ["features", "content"])
 

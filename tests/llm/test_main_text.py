@@ -75,6 +75,15 @@ def test_tables_in_which_no_page_names_its_parts(spark):
     assert [r.text for r in main_text.extract_main_text(pages, ["page_id"]).orderBy("row.page_id").collect()] == [f"{text} {text}", text]
 
 
+def test_all_named_sections_are_learned_from(spark, monkeypatch):
+    """A long page made up for the test: what follows its first hundred sections counts too."""
+    page = "<article><p>Some text.</p></article><aside>More</aside>" * 100 + "<footer>End</footer>"
+    seen = []
+    monkeypatch.setattr(main_text, "fit", lambda x, y: seen.append((len(x), y.sum())))
+    main_text.train(spark.createDataFrame([(1, page), (2, "<p>unsaid</p>")], "page_id long, html string"))
+    assert seen == [(201, 100)]
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
