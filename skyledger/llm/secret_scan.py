@@ -67,9 +67,13 @@ def chance_of_text(token: bytes, frequencies: np.ndarray) -> float:
         return 1.0
     p = frequencies[list(alphabet)] + 1e-9
     p = p / p.sum()
-    excess = k * ((p - 1 / k) ** 2).sum()
-    mean, deviation = k - 1 + (n - 1) * excess, math.sqrt(2 * (k - 1) + 4 * n * k * (k * (p**3).sum() - (k * (p**2).sum()) ** 2 / k) / k + 1e-9)
-    return _normal_tail((mean - uniform) / deviation)
+    # the statistic is k / n times the number of ordered pairs of equal characters, and a constant
+    pair, triple = (p**2).sum(), (p**3).sum()
+    mean = k - n + (n - 1) * k * pair
+    variance = (k / n) ** 2 * 2 * n * (n - 1) * (pair - pair**2 + 2 * (n - 2) * (triple - pair**2))
+    # a cube root makes the skewed statistic nearly normal (Wilson and Hilferty)
+    spread = variance / (9 * mean**2) + 1e-9
+    return _normal_tail((1 - spread - (max(uniform, 0.0) / mean) ** (1 / 3)) / math.sqrt(spread))
 
 
 def byte_counts(texts: DataFrame) -> np.ndarray:

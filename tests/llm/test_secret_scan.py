@@ -45,6 +45,17 @@ def test_known_forms_and_random_strings(spark):
     assert len(extra.keys() - hidden.keys()) <= 2
 
 
+def test_text_is_rarely_taken_for_random(spark):
+    """Made up for the test: strings drawn from the letter frequencies of the corpus itself, in five classes of lengths."""
+    rnd = random.Random(3)
+    letters, weights = "etaoinshrdlucmfwypvbgkjqxzETAS017-", [1 / (k + 2) for k in range(34)]
+    draw = lambda low: "".join(rnd.choices(letters, weights, k=rnd.randrange(max(low, 20), 2 * low)))
+    texts = [(i, " ".join(draw(low) for _ in range(4))) for i, low in enumerate([16, 32, 64, 128, 256] * 100)]
+    spans = secret_scan.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), false_share=0.01).select("doc_id", "spans").collect()
+    for size in range(5):
+        assert sum(s.kind == secret_scan.KINDS.index("random") for r in spans if r.doc_id % 5 == size for s in r.spans) <= 0.01 * 400
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.find_secrets(docs).collect() == []
