@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from skyledger.llm import (
     source_mix,
     substring_dedup,
     suffix_dedup,
+    vector_codes,
 )
 from skyledger.llm.repeated_passages import sha256
+from skyledger.session import cut_lineage
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +96,13 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
     found = main_text.extract_main_text(read(spark, tables_dir, "pages"), ["page_id", "url"])
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vector: its code of eight codebook entries, and what is lost by it."""
+    coded, books = vector_codes.compress_vectors(read(spark, tables_dir, "embeddings"))
+    coded = cut_lineage(coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
