@@ -16,6 +16,7 @@ from skyledger.llm import (
     quality_classifier,
     quality_rules,
     secret_scan,
+    source_audit,
     source_mix,
     substring_dedup,
     suffix_dedup,
@@ -106,3 +107,8 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
     joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each source: how far its terms are from each other source's, and its most distinctive terms."""
+    return source_audit.audit_sources(read(spark, tables_dir, "documents"))
