@@ -12,6 +12,7 @@ from skyledger.llm import (
     exact_dedup,
     jaccard_join,
     main_text,
+    minhash_join,
     piece_tokens,
     quality_classifier,
     quality_rules,
@@ -112,3 +113,10 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each source: how far its terms are from each other source's, and its most distinctive terms."""
     return source_audit.audit_sources(read(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document: the group connected by a similarity of 0.85 or more in three-word shingles."""
+    found = minhash_join.near_duplicates(read(spark, tables_dir, "documents"))
+    kept = F.col("doc_id") == F.col("component_id")
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
