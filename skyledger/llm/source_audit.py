@@ -25,12 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.expressions import let
+from skyledger.llm import text_arrays as ta
+from skyledger.llm.jaccard_join import LOWER
 from skyledger.session import cut_lineage
 
-#: Runs of letters: all but the ASCII characters that are not letters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes that are in no term: the ASCII characters that are not letters.
+NO_LETTER = np.arange(256) < 128
+NO_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
+
+#: Bytes of text in which a task counts terms at once; a longer document is handled whole.
+COUNT_BYTES = 1 << 23
+
+COUNTS = "lang string, source string, term string, n long, documents long"
 
 #: Whole-number shares are parts of this.
 UNIT = 1_000_000_000
@@ -42,17 +48,38 @@ BLOCK_SOURCES, BLOCK_COUNTS, STEP_TERMS = 128, 500_000, 1_024
 HELD_ROWS, MERGERS = 50_000, 16
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of COUNTS for each term of each source in a stretch of documents."""
+    for batch in batches:
+        data, offsets = ta.byte_view(batch.column("text"))
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = np.asarray(lang.indices).astype(np.int64) * len(source.dictionary) + np.asarray(source.indices)
+        for a, b in ta.chunks(offsets, COUNT_BYTES):
+            part = LOWER[data[offsets[a] : offsets[b]]]
+            starts, ends, bounds = ta.word_spans(part, offsets[a : b + 1] - offsets[a], NO_LETTER)
+            at = pa.array(np.concatenate(([0], np.cumsum(ends - starts))), pa.int64())
+            letters = pa.py_buffer(part[~NO_LETTER[part]])
+            words = pa.LargeStringArray.from_buffers(len(starts), at.buffers()[1], letters).dictionary_encode()
+            # sorted by source, term and document, each as high digits of one number
+            of = np.repeat(np.arange(b - a), np.diff(bounds))
+            key = np.sort((group[a:b][of] * len(words.dictionary) + np.asarray(words.indices)) * (b - a) + of)
+            in_source = key // (b - a)
+            first = np.flatnonzero(np.diff(in_source, prepend=-1))
+            documents = np.add.reduceat(np.diff(key, prepend=-1) != 0, first, dtype=np.int64) if len(first) else first
+            where, term = np.divmod(in_source[first], max(1, len(words.dictionary)))
+            where = np.divmod(where, max(1, len(source.dictionary)))
+            columns = [d.dictionary.take(pa.array(k)) for d, k in ((lang, where[0]), (source, where[1]), (words, term))]
+            columns = [c.cast(pa.string()) for c in columns] + [pa.array(np.diff(np.append(first, len(key)))), pa.array(documents)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, n (occurrences) and documents, for each term of each source.
 
-    A document's terms are sorted first, so that the first of equal ones can
-    stand for the document; one scan and one shuffle count both.
+    Terms are runs of letters, with only A-Z lower-cased; every character beyond ASCII is a letter.
     """
-    lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    ordered = F.sort_array(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0)))
-    marked = let(ordered, lambda terms: F.transform(terms, lambda t, i: F.struct(t.alias("term"), ((i == 0) | (F.get(terms, i - 1) != t)).alias("first"))))
-    found = docs.select(*_group(), F.inline(marked))
-    return found.groupBy("lang", "source", "term").agg(F.count("*").alias("n"), F.count_if("first").alias("documents"))
+    found = docs.select(*_group(), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_counted, COUNTS)
+    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def _group() -> list[Column]:
@@ -179,15 +206,16 @@ def source_gaps(counts: DataFrame, groups: DataFrame) -> DataFrame:
     none = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("words"), F.col("terms"))).alias("none")
     numbered = groups.select("lang", "source", "words", "terms", number.alias("number"), F.floor(number / BLOCK_SOURCES).alias("block"), none)
     numbered = cut_lineage(numbered, "numbered_sources")
+    # one join brings all that a count needs: rows dealt out by language alone would not be split again
     sizes = counts.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_COUNTS).alias("shards"))
-    sizes = sizes.join(numbered.groupBy("lang").agg(F.max("block").alias("last")), "lang")
+    sized = numbered.join(sizes.join(numbered.groupBy("lang").agg(F.max("block").alias("last")), "lang"), "lang")
 
     key = F.xxhash64("term")
     p = _share(F.col("n"), F.col("words"), F.col("terms")).alias("p")
-    listed = counts.join(numbered, ["lang", "source"]).join(sizes, "lang")
-    listed = listed.select("lang", "number", "block", "last", F.pmod(key, "shards").alias("shard"), key.alias("term"), p)
+    place = ["lang", "number", "block", "last"]
+    listed = counts.join(sized, ["lang", "source"]).select(*place, F.pmod(key, "shards").alias("shard"), key.alias("term"), p)
     shards = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard")
-    marks = numbered.join(sizes, "lang").select("lang", "number", "block", "last", shards, F.lit(None).cast("long").alias("term"), F.col("none").alias("p"))
+    marks = sized.select(*place, shards, F.lit(None).cast("long").alias("term"), F.col("none").alias("p"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("last")),
         lambda k: F.struct(F.least("block", k).alias("one"), F.greatest("block", k).alias("other")),

@@ -50,9 +50,12 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> It
             yield batch.slice(a, b - a)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the offsets of the documents in words."""
-    solid = ~WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the offsets of the documents in words.
+
+    ``between`` tells for each byte whether it separates words.
+    """
+    solid = ~between[data]
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     edge = np.zeros(len(data) + 1, dtype=bool)

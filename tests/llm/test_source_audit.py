@@ -9,7 +9,7 @@ import pytest
 
 from skyledger.llm import source_audit
 
-TERM = re.compile(source_audit.TERM)
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def plain(rows, k):
@@ -59,7 +59,7 @@ def corpus(seed, n):
 @pytest.mark.parametrize(("seed", "k", "small"), [(1, 200, False), (2, 5, False), (3, 4, True)])
 def test_matches_plain_counting(spark, monkeypatch, seed, k, small):
     if small:  # several blocks of sources, shards of terms and reductions in a task
-        for name, value in (("BLOCK_SOURCES", 3), ("BLOCK_COUNTS", 50), ("STEP_TERMS", 7), ("HELD_ROWS", 10)):
+        for name, value in (("BLOCK_SOURCES", 3), ("BLOCK_COUNTS", 50), ("STEP_TERMS", 7), ("COUNT_BYTES", 500), ("HELD_ROWS", 10)):
             monkeypatch.setattr(source_audit, name, value)
     rows = corpus(seed, 250)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, source string, term int")
