@@ -151,3 +151,44 @@ def clean_member_profiles(member_rows: DataFrame) -> DataFrame:
         "loyalty_card",
         F.array_sort(F.array_compact(flags)).alias("issues"),
     )
+
+
+def transformation_audit_trail(activity: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows and flights before and after each step from raw activity to the member summary.
+
+    All figures come from one pass: equal rows are counted together, then the rows
+    of each member-month, then those of each member, and each level carries on what
+    the steps before it saw.
+    """
+    flights = F.coalesce("total_flights", F.lit(0))
+    distinct_rows = activity.groupBy(*activity.columns).agg(F.count("*").alias("copies"))
+    months = distinct_rows.groupBy("loyalty_number", "year", "month").agg(
+        F.sum("copies").alias("raw"), F.sum(F.col("copies") * flights).alias("raw_flights"),
+        F.count("*").alias("distinct"), F.sum(flights).alias("flights"),
+    )
+    per_member = months.groupBy("loyalty_number").agg(
+        *(F.sum(c).alias(c) for c in ("raw", "raw_flights", "distinct", "flights")), F.count("*").alias("months")
+    )
+    known = history.select("loyalty_number", F.lit(True).alias("known")).distinct()
+    rows = per_member.join(known, "loyalty_number", "left")
+    total = lambda value, where: F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("bigint")
+    member, profile = F.col("loyalty_number").isNotNull(), F.col("known")
+    # what goes into the first step, and what comes out of each
+    states = [
+        (total(F.col("raw"), F.lit(True)), total(F.col("raw_flights"), F.lit(True))),
+        (total(F.col("raw"), member), total(F.col("raw_flights"), member)),
+        (total(F.col("distinct"), member), total(F.col("flights"), member)),
+        (total(F.col("months"), member), total(F.col("flights"), member)),
+        (total(F.col("months"), profile), total(F.col("flights"), profile)),
+        (total(F.lit(1), profile), total(F.col("flights"), profile)),
+    ]
+    figures = rows.agg(*(c.alias(f"{name}_{k}") for k, state in enumerate(states) for name, c in zip(("rows", "flights"), state)))
+    steps = ("drop_missing_member", "drop_repeats", "merge_member_months", "join_profiles", "summarise_members")
+    return figures.select(F.inline(F.array(*(
+        F.struct(
+            F.lit(k).alias("step_number"), F.lit(step).alias("step"),
+            F.col(f"rows_{k - 1}").alias("rows_in"), F.col(f"rows_{k}").alias("rows_out"),
+            F.col(f"flights_{k - 1}").alias("flights_in"), F.col(f"flights_{k}").alias("flights_out"),
+        )
+        for k, step in enumerate(steps, 1)
+    ))))

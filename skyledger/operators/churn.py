@@ -175,6 +175,16 @@ def churn_rfm(
 # Churn from real activity
 
 
+def activity_score(last_month: Column, flights: Column, points: Column, as_of: Column, model: RfmChurnModel) -> Column:
+    """RFM score from real activity: ``last_month`` is the month index of the last flight, NULL if none."""
+    from skyledger.functions import round_half_up
+
+    year = F.floor((last_month - 1) / 12).cast("int")
+    first_day = F.make_date(year, (last_month - year * 12).cast("int"), F.lit(1))
+    ppf = round_half_up(safe_ratio(points, F.when(flights > 0, flights)), 2)
+    return rfm_score(F.datediff(as_of, first_day), flights, ppf, model)
+
+
 def churn_from_activity(
     joined: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), model: RfmChurnModel = RfmChurnModel()
 ) -> DataFrame:
@@ -199,9 +209,7 @@ def churn_from_activity(
     last_month = (F.col("_last") - last_year * 12).cast("int")
     as_of_idx = as_of.year * 12 + as_of.month
     flights = F.col("total_lifetime_flights")
-    days = F.datediff(F.lit(as_of), F.make_date(last_year, last_month, F.lit(1)))
-    ppf = round_half_up(safe_ratio(F.col("total_lifetime_points"), F.when(flights > 0, flights)), 2)
-    score = rfm_score(days, flights, ppf, model)
+    score = activity_score(F.col("_last"), flights, F.col("total_lifetime_points"), F.lit(as_of), model)
     return per_member.select(
         "loyalty_number",
         "loyalty_card",
