@@ -21,6 +21,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has ended."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, place = _fs(spark, path)
+    return fs.exists(place)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that is filled while the frame is written, so a
     write and its row count cost one pass."""

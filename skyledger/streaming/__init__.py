@@ -12,7 +12,7 @@ from skyledger.streaming.jobs import (
     run_stream_monthly_totals,
     run_incremental_upsert,
     read_latest_snapshot,
-    compact_upserts,
+    read_target,
 )
 
 __all__ = [
@@ -21,5 +21,5 @@ __all__ = [
     "run_stream_monthly_totals",
     "run_incremental_upsert",
     "read_latest_snapshot",
-    "compact_upserts",
+    "read_target",
 ]

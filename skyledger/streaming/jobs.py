@@ -2,22 +2,29 @@
 member-month upsert.
 
 State is keyed so that no state entry grows with a hot account: the row
-de-duplication is keyed by the whole row, member presence by member-month,
-and the upsert by member-month. Late rows are never dropped (there is no
-watermark): every delivery, however late, updates its own month, and the
-state grows with distinct rows and member-months. On a cluster, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-that state lives off-heap.
+de-duplication is keyed by the whole row, member presence by member-month.
+Late rows are never dropped (there is no watermark): every delivery, however
+late, updates its own month, and the state grows with distinct rows and
+member-months. It is kept in RocksDB, on the executors' disks rather than in
+their memory. The upsert has no state but its target.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.operators.prepare import ACTIVITY_KEY
+from skyledger.session import cluster_settings
+from skyledger.sources import sinks
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.FLIGHT_ACTIVITY.fields]
 
@@ -30,6 +37,17 @@ def activity_stream(spark: SparkSession, landing: str, files_per_batch: int | No
     return reader.parquet(landing)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB; the session's own setting stays."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, cluster_settings()[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -52,15 +70,16 @@ def run_stream_dedup(
     """Process every delivery available now, appending new distinct rows to
     a Parquet sink. The sink's commit log and the checkpoint make the output
     exactly once across restarts."""
-    query = (
+    writer = (
         dedup_rows(activity_stream(spark, landing, files_per_batch))
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(spark):
+        query = writer.start()
     return _finish(query)
 
 
@@ -116,14 +135,15 @@ def run_stream_monthly_totals(
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         monthly_totals(activity_stream(spark, landing, files_per_batch))
         .writeStream.outputMode("complete")
         .foreachBatch(write_snapshot)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(spark):
+        query = writer.start()
     return _finish(query)
 
 
@@ -148,38 +168,65 @@ def winner_order(prefix: str = "") -> list:
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One winning row per member-month: a max over an ordered struct, which
-    Spark aggregates partially map-side and keeps as one state entry per key
-    in a stream."""
+    Spark aggregates partially map-side."""
     best = rows.groupBy(*ACTIVITY_KEY).agg(F.max(F.struct(*winner_order())).alias("w"))
     return best.select(*[F.col(c) if c in ACTIVITY_KEY else F.col(f"w.{c}").alias(c) for c in ACTIVITY_COLUMNS])
 
 
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The member-month table that ``run_incremental_upsert`` keeps in ``target``."""
+    return spark.read.schema(schemas.FLIGHT_ACTIVITY).parquet(target).select(*ACTIVITY_COLUMNS)
+
+
+def merge_into_target(rows: DataFrame, target: str, staged: str) -> None:
+    """Merge deliveries into the stored member-months, rewriting only the months they touch.
+
+    The new months are complete in ``staged`` before any of the target is replaced. A
+    merge that stops earlier has changed nothing; one that stops later finds
+    ``staged`` again and replaces the same months. ``staged`` must therefore name
+    the delivery, and is removed at the end if this call has written it.
+    """
+    spark = rows.sparkSession
+    ended = sinks.is_written(spark, staged)
+    if not ended:
+        months = rows.select("year", "month").distinct().collect()  # as many as the calendar has
+        if not months:
+            return
+        if sinks.exists(spark, target):
+            touched = reduce(lambda a, b: a | b, ((F.col("year") == m.year) & (F.col("month") == m.month) for m in months))
+            rows = rows.unionByName(read_target(spark, target).where(touched))
+        # few files for a small month, more for a large one
+        merged = latest_versions(rows).hint("rebalance", "year", "month")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(staged)
+    writer = read_target(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("year", "month").parquet(target)
+    if not ended:
+        sinks.remove_own(spark, staged)
+
+
 def run_incremental_upsert(
     spark: SparkSession,
     landing: str,
-    target_changes: str,
+    target: str,
     quarantine: str,
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Merge deliveries into the member-month target.
-
-    Rows without a member id go to the quarantine sink. The merge is a keyed
-    streaming aggregate in update mode: each micro-batch emits only the
-    member-months whose winner changed, written to a folder named for the
-    batch (a replayed batch rewrites its own folder). Offsets and state in
-    the checkpoint make a restart resume where it stopped; a re-delivered row
-    cannot change a winner.
+    """Merge deliveries into the member-month table in ``target``.
+
+    Rows without a member id go to the quarantine sink. The checkpoint records which
+    deliveries are merged, so a restart resumes where it stopped; merging one twice
+    changes nothing, as a re-delivered row cannot change a winner. No state is
+    kept besides the table, and reading it costs no more after many deliveries.
     """
     stream = activity_stream(spark, landing, files_per_batch)
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_changes}/batch_id={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_target(batch, target, f"{checkpoint}/staged/batch_{batch_id}")
 
     merged = (
-        latest_versions(stream.where(F.col("loyalty_number").isNotNull()))
-        .writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        stream.where(F.col("loyalty_number").isNotNull())
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{checkpoint}/merge")
         .trigger(availableNow=True)
         .start()
@@ -195,10 +242,3 @@ def run_incremental_upsert(
         .start()
     )
     return _finish(quarantined), _finish(merged)
-
-
-def compact_upserts(spark: SparkSession, target_changes: str) -> DataFrame:
-    """The target table: for each member-month the winner among all emitted
-    changes (the same ordering as the merge, so the latest change wins)."""
-    changes = spark.read.parquet(target_changes).drop("batch_id")
-    return latest_versions(changes)

@@ -2,17 +2,21 @@
 late rows give the same final result as a batch over all rows."""
 
 import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.sources import sinks
 from skyledger.streaming import (
-    compact_upserts,
     read_latest_snapshot,
+    read_target,
     run_incremental_upsert,
     run_stream_dedup,
     run_stream_monthly_totals,
 )
+from skyledger.streaming import jobs
 from skyledger.streaming.jobs import ACTIVITY_COLUMNS
 
 
@@ -81,13 +85,46 @@ def test_monthly_totals_late_rows_and_restart(spark, tmp_path):
 
 
 def test_incremental_upsert_latest_wins(spark, tmp_path):
-    args = [str(tmp_path / p) for p in ("in", "changes", "quarantine", "ck")]
+    args = [str(tmp_path / p) for p in ("in", "target", "quarantine", "ck")]
     _land(spark, ROWS_1, args[0])
     run_incremental_upsert(spark, *args)
     _land(spark, ROWS_2, args[0])
     run_incremental_upsert(spark, *args)
-    target = {(r["loyalty_number"], r["year"], r["month"]): r for r in compact_upserts(spark, args[1]).collect()}
+    target = {(r["loyalty_number"], r["year"], r["month"]): r for r in read_target(spark, args[1]).collect()}
     assert set(target) == {(1, 2019, 1), (2, 2019, 1), (3, 2019, 2), (4, 2019, 1)}
     assert target[(1, 2019, 1)]["total_flights"] == 3
     assert target[(3, 2019, 2)]["total_flights"] == 5
     assert spark.read.parquet(args[2]).count() == 1
+
+
+@pytest.mark.parametrize("where", ["staging", "target"])
+def test_upsert_stopped_inside_a_batch(spark, tmp_path, monkeypatch, where):
+    """A run that fails before or after months of the target are lost gives the same table when repeated."""
+    args = [str(tmp_path / p) for p in ("in", "target", "quarantine", "ck")]
+    _land(spark, ROWS_1, args[0])
+    run_incremental_upsert(spark, *args)
+    _land(spark, ROWS_2, args[0])
+
+    def stop(*_):
+        if where == "target":  # as if the writer had removed a month and not yet put the new one there
+            shutil.rmtree(tmp_path / "target" / "year=2019" / "month=1")
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(*((jobs, "latest_versions") if where == "staging" else (sinks, "remove_own")), stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run_incremental_upsert(spark, *args)
+    run_incremental_upsert(spark, *args)
+    best = jobs.latest_versions(_all(spark).where("loyalty_number IS NOT NULL"))
+    assert sorted(map(tuple, read_target(spark, args[1]).collect())) == sorted(map(tuple, best.collect()))
+
+
+def test_upsert_rewrites_only_touched_months(spark, tmp_path):
+    args = [str(tmp_path / p) for p in ("in", "target", "quarantine", "ck")]
+    _land(spark, ROWS_1, args[0])
+    run_incremental_upsert(spark, *args)
+    files = lambda month: sorted(p.name for p in (tmp_path / "target" / "year=2019" / f"month={month}").glob("*.parquet"))
+    january, february = files(1), files(2)
+    _land(spark, [ROWS_2[0]], args[0])
+    run_incremental_upsert(spark, *args)
+    assert files(2) == february and files(1) != january and len(files(1)) == 1
