@@ -31,6 +31,8 @@ BITS = 20
 MOST_WORDS = 800_000
 #: Bytes of text encoded together.
 CHUNK_BYTES = 2_000_000
+#: Characters from which a word is cut where no piece can cross.
+LONG_WORD = 24
 
 
 @dataclass
@@ -49,6 +51,7 @@ class Vocabulary:
     longest: int
     dummy_prefix: bool
     whole_words: bool  # no piece has a space after another character
+    touching: np.ndarray  # pairs of characters that stand side by side in some piece, sorted
     bits: np.ndarray = field(init=False)
     answers: np.ndarray = field(init=False)
     shared: Encoder | None = None
@@ -171,6 +174,12 @@ def _keys(hashes: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     return ta.mix(hashes ^ (np.asarray(lengths).astype(np.uint64) << np.uint64(56)))
 
 
+def _pairs(text: str) -> np.ndarray:
+    """Each character and the next one, as one number."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return (codes[:-1] << np.uint64(32)) | codes[1:]
+
+
 def _last_merge(text: str, rank: dict[str, int]) -> tuple[str, str] | None:
     """The two parts last merged into ``text``, if merging its characters gives it."""
     parts = list(text)
@@ -212,7 +221,9 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     by_key = np.argsort(keys)
     first_byte = model.piece_to_id("<0x00>")
     texts = [b"" if special[i] else names[i].replace(SPACE, " ").encode() if i in names else bytes([i - first_byte]) for i in range(size)]
+    inner = [_pairs(names[i]) for i in usable.tolist() if len(names[i]) > 1]
     return Vocabulary(
+        touching=np.unique(np.concatenate([np.zeros(1, np.uint64), *inner])),
         texts=texts,
         bytes_from=first_byte,
         keys=keys[by_key],
@@ -257,6 +268,18 @@ class Encoder:
         self.pieces = np.concatenate(pieces)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
 
+    def cut(self, word: str) -> list[str]:
+        """A long word in parts that are encoded like the whole.
+
+        Text without spaces is one such word. Characters that are side by side in no
+        piece are never merged, nor is anything across them.
+        """
+        pairs = _pairs(word)
+        touching = self.vocabulary.touching
+        apart = touching[np.minimum(np.searchsorted(touching, pairs), len(touching) - 1)] != pairs
+        ends = [*(np.flatnonzero(apart) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip([0, *ends], ends)]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the offsets of the texts in them."""
         if len(self.index) > MOST_WORDS:
@@ -264,7 +287,10 @@ class Encoder:
         prefix = SPACE if self.vocabulary.dummy_prefix else ""
         words, counts = [], [0]
         for t in texts:
-            words += self.word.findall(prefix + t.replace(" ", SPACE)) if t else ()
+            found = self.word.findall(prefix + t.replace(" ", SPACE)) if t else []
+            if max(map(len, found), default=0) >= LONG_WORD:
+                found = [part for w in found for part in (self.cut(w) if len(w) >= LONG_WORD else (w,))]
+            words += found
             counts.append(len(words))
         if new := set(words).difference(self.index):
             self.learn(new)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -34,6 +35,19 @@ def test_ids_are_those_of_the_library_and_decode(spark, sf0001):
     assert [back[i] for i in range(len(given))] == [t or "" for t in given]
 
 
+def test_long_text_without_spaces():
+    """Made up for the test: 400,000 characters in a few unspaced runs, with the ids of the library."""
+    rnd = random.Random(2)
+    run = lambda n: "".join(chr(rnd.randint(0x4E00, 0x9000)) if rnd.random() < 0.9 else rnd.choice("的是一，。了abcé12🙂") for _ in range(n))
+    given = [run(n) for n in (30, 31, 99_999, 200_000, 100_000)]
+    encoder = piece_tokens.load_vocabulary(tokenizer_file()).encoder()
+    began = time.process_time()
+    ids, ends = encoder.encode(given)
+    assert time.process_time() - began < 10
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file())
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t) for t in given]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert piece_tokens.encode_texts(docs, tokenizer_file(), ["doc_id"]).collect() == []
