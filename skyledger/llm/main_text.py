@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,9 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video select option datalist textarea button form".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object canvas audio video select option datalist textarea button annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+    " math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
+)
 CONTENT = frozenset(("article", "main"))
 SURROUNDING = frozenset(("nav", "footer", "aside", "header", "menu", "dialog"))
 #: Words in class, id or role by which pages mark what is not their text.
@@ -35,6 +39,11 @@ MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|header|login|masthead|menu|modal"
     r"|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: Elements that gather no blocks of their own: the element around them holds what they hold.
+PARAGRAPHS = frozenset("p li ul ol h1 h2 h3 h4 h5 h6".split())
+#: Elements to fill in; a form with more words than this for each of them, and one more, is a wrapper round a page.
+FIELDS = frozenset(("input", "select", "textarea"))
+WORDS_PER_FIELD = 25
 #: Cost of telling neighbours and siblings apart, and the most that the classifier's score can cost.
 NEIGHBOUR, SIBLING, MOST_SCORE = 0.5, 0.25, 4.0
 #: Cost of going against what the page itself says: for a long text, and what a short one adds. The
@@ -55,31 +64,51 @@ class Section:
     holder: int
     named: int  # 1 content, -1 boilerplate, 0 unsaid
     depth: int
+    form: int  # number of the form around it, 0 if none
     blocks: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@dataclass(slots=True)
+class _Element:
+    """An open element, with what holds for all text in it."""
+
+    name: str = ""
+    said: int = 0
+    holder: int = 0
+    depth: int = 0
+    form: int = 0
+
+
 class _Reader(HTMLParser):
-    """Gathers the sections of a page. Unclosed elements end with the element around them."""
+    """Gathers the sections of a page. Unclosed elements end with the element around them.
+
+    What an element passes on is kept with it, so deep nesting costs no more than flat text.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # name, said, number of the element
+        self.open = [_Element()]
+        self.count: Counter[str] = Counter()  # open elements by name
         self.sections: list[Section] = []
         self.text: list[str] = []
+        self.fields: Counter[int] = Counter()  # by form
         self.hidden = self.links = self.linked = self.elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        around = self.open[-1]
+        if tag in FIELDS and ("type", "hidden") not in attrs:
+            self.fields[around.form] += 1
         if tag in VOID:
             return
-        if tag not in INLINE:
-            said = self.said_by(tag, attrs)
-        else:
-            said = self.open[-1][1] if self.open else 0
         self.elements += 1
-        self.open.append((tag, said, self.elements))
+        said = around.said if tag in INLINE else self.said_by(tag, attrs)
+        form = self.elements if tag == "form" else 0 if tag in CONTENT else around.form
+        holds = tag not in INLINE and tag not in PARAGRAPHS
+        self.open.append(_Element(tag, said, self.elements if holds else around.holder, around.depth + holds, form))
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -90,15 +119,16 @@ class _Reader(HTMLParser):
         but not within another article, where it is a comment or a reference. One
         that is marked itself says nothing.
         """
-        outer = self.open[-1][1] if self.open else 0
+        outer = self.open[-1].said
         if outer < 0 and tag not in CONTENT:
             return outer
+        within = lambda names: any(self.count[name] for name in names)
         marked = tag not in ("html", "body") and any(v and MARKS.search(v) for k, v in attrs if k in ("class", "id", "role"))
         if tag in CONTENT:
-            if outer < 0 and (marked or any(name == "article" or name in SURROUNDING for name, _, _ in self.open)):
+            if outer < 0 and (marked or self.count["article"] or within(SURROUNDING)):
                 return outer
             return 0 if marked else 1
-        if marked or (tag in SURROUNDING and not (tag == "header" and any(name in CONTENT for name, _, _ in self.open))):
+        if marked or (tag in SURROUNDING and not (tag == "header" and within(CONTENT))):
             return -1
         return outer
 
@@ -110,13 +140,13 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, _, _ in self.open):
-            while True:
-                name, _, _ = self.open.pop()
-                self.hidden -= name in HIDDEN
-                self.links -= name == "a"
-                if name == tag:
-                    return
+        while self.count[tag]:
+            name = self.open.pop().name
+            self.count[name] -= 1
+            self.hidden -= name in HIDDEN
+            self.links -= name == "a"
+            if name == tag:
+                return
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -128,13 +158,20 @@ class _Reader(HTMLParser):
         linked, self.text, self.linked = self.linked, [], 0
         if not block:
             return
-        # the element around the paragraph or list item holds the block
-        around = [x for x in self.open if x[0] not in INLINE and x[0] not in ("p", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6")]
-        said, holder = self.open[-1][1] if self.open else 0, around[-1][2] if around else 0
-        if not self.sections or (self.sections[-1].holder, self.sections[-1].named) != (holder, said):
-            self.sections.append(Section(holder, said, len(around)))
-        self.sections[-1].blocks.append(block)
-        self.sections[-1].linked += linked
+        at = self.open[-1]  # the element around the paragraph or list item holds the block
+        last = self.sections[-1] if self.sections else None
+        if last is None or (last.holder, last.named, last.form) != (at.holder, at.said, at.form):
+            last = Section(at.holder, at.said, at.depth, at.form)
+            self.sections.append(last)
+        last.blocks.append(block)
+        last.linked += linked
+
+    def without_forms(self) -> list[Section]:
+        """The sections less those in forms, unless a form wraps a page. An article in a form is not part of it."""
+        words: Counter[int] = Counter()
+        for s in self.sections:
+            words[s.form] += sum(b.count(" ") + 1 for b in s.blocks)
+        return [s for s in self.sections if not s.form or words[s.form] > WORDS_PER_FIELD * (self.fields[s.form] + 1)]
 
 
 def read_sections(html: str) -> list[Section]:
@@ -142,7 +179,7 @@ def read_sections(html: str) -> list[Section]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.sections
+    return reader.without_forms()
 
 
 def section_features(sections: list[Section]) -> np.ndarray:
@@ -161,43 +198,60 @@ def content_side(content: list[float], other: list[float], edges: list[tuple[int
     """Which nodes a minimum cut leaves with the source.
 
     ``content`` and ``other`` are the capacities from the source and to the
-    sink, ``edges`` join nodes both ways. Augments along shortest paths.
+    sink, ``edges`` join nodes both ways. In each round all shortest paths are
+    filled at once, so that pages with many sections take few rounds.
     """
     n = len(content)
     source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for k in range(n):
-        through = min(content[k], other[k])
-        room[source][k], room[k][source] = content[k] - through, 0.0
-        room[k][sink], room[sink][k] = other[k] - through, 0.0
-    for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0.0) + capacity
-        room[b][a] = room[b].get(a, 0.0) + capacity
+    # an edge and the way back follow each other, so that e ^ 1 is the other way
+    arcs: list[list[int]] = [[] for _ in range(n + 2)]
+    target: list[int] = []
+    room: list[float] = []
+    both = [(source, k, content[k] - min(content[k], other[k]), 0.0) for k in range(n)]
+    both += [(k, sink, other[k] - min(content[k], other[k]), 0.0) for k in range(n)]
+    for a, b, there, back in both + [(a, b, c, c) for a, b, c in edges]:
+        for x, y, free in ((a, b, there), (b, a, back)):
+            arcs[x].append(len(target))
+            target.append(y)
+            room.append(free)
     while True:
-        came = {source: source}
-        front = [source]
-        while front and sink not in came:
-            following = []
-            for a in front:
-                for b, free in room[a].items():
-                    if free > 1e-9 and b not in came:
-                        came[b] = a
-                        following.append(b)
-            front = following
-        if sink not in came:
-            return [k in came for k in range(n)]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        level = {source: 0}
+        queue = [source]
+        for a in queue:
+            for e in arcs[a]:
+                if room[e] > 1e-9 and target[e] not in level:
+                    level[target[e]] = level[a] + 1
+                    queue.append(target[e])
+        if sink not in level:
+            return [k in level for k in range(n)]
+        untried = [list(a) for a in arcs]
+        path: list[int] = []
+        while True:
+            a = target[path[-1]] if path else source
+            if a == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                path = path[: next(k for k, e in enumerate(path) if room[e] <= 1e-9)]
+            elif untried[a]:
+                e = untried[a][-1]
+                if room[e] > 1e-9 and level.get(target[e]) == level[a] + 1:
+                    path.append(e)
+                else:
+                    untried[a].pop()
+            elif path:
+                untried[target[path.pop() ^ 1]].pop()
+            else:
+                break
 
 
 def extract(html: str, weights: np.ndarray) -> str:
-    """The blocks labelled content, in page order, joined by one space."""
+    """The blocks labelled content, in page order, joined by one space.
+
+    Where the cut leaves nothing, the most likely section stays that the page does
+    not name and that is not mostly links: articles of a single sentence look like little.
+    """
     sections = read_sections(html)
     if not sections:
         return ""
@@ -211,6 +265,10 @@ def extract(html: str, weights: np.ndarray) -> str:
             edges.append((last[s.holder], k, SIBLING))
         last[s.holder] = k
     chosen = content_side([max(c, 0.0) for c in costs], [max(-c, 0.0) for c in costs], edges)
+    if not any(chosen):
+        plain = [k for k, s in enumerate(sections) if not s.named and 2 * s.linked < sum(map(len, s.blocks))]
+        best = max(plain, key=lambda k: costs[k], default=None)
+        chosen = [k == best for k in range(len(sections))]
     return " ".join(b for s, keep in zip(sections, chosen, strict=True) if keep for b in s.blocks)
 
 
@@ -247,8 +305,11 @@ def train(pages: DataFrame, most_pages: int = 2_000, id_column: str = "page_id",
             packed = [pa.array([np.concatenate(part).tobytes()], pa.binary()) for part in (features, content)]
             yield pa.RecordBatch.from_arrays(packed, ["features", "content"])
 
-    chosen = pages.where(F.col(html_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(most_pages)
-    rows = chosen.select(F.col(html_column).alias("html")).mapInArrow(named, "features binary, content binary").collect()
+    # the ids are chosen first, so that no task receives the pages of all others
+    given = pages.where(F.col(html_column).isNotNull()).select(F.xxhash64(id_column).alias("order"), F.col(html_column).alias("html"))
+    chosen = given.select("order").distinct().orderBy("order").limit(most_pages)
+    sample = given.join(F.broadcast(chosen), "order", "left_semi").select("html")
+    rows = sample.mapInArrow(named, "features binary, content binary").collect()
     x = np.frombuffer(b"".join(r.features for r in rows)).reshape(-1, 8)
     return fit(x, np.frombuffer(b"".join(r.content for r in rows), bool).astype(float))
 

@@ -3,8 +3,11 @@
 import itertools
 import random
 import re
+import time
 from html import unescape
 
+import numpy as np
+
 from skyledger.llm import main_text
 
 PLAIN = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="home">
@@ -84,6 +87,44 @@ def test_all_named_sections_are_learned_from(spark, monkeypatch):
     assert seen == [(201, 100)]
 
 
+START = np.array(main_text.START_WEIGHTS)
+SENTENCES = " ".join(f"Sentence {i} of this text has some more words in it." for i in range(40))
+
+
+def test_pages_wrapped_in_a_form():
+    """Made up for the test: older pages put everything into one form; real forms have a few words for each field."""
+    search = '<form><p>Search the site</p><input name="q"><input type="hidden"></form>'
+    menu = "<nav><a href='#'>Home</a></nav>"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f'<body><form action="/"><input type="hidden"><input>{menu}{start}<p>{SENTENCES}</p>{search}{end}</form></body>'
+        assert main_text.extract(page, START) == SENTENCES
+    short = f"<form>{menu}<article><p>One short sentence.</p></article><p>Name</p><input><p>Mail</p><input></form>"
+    assert main_text.extract(short, START) == "One short sentence."
+    assert main_text.extract(search, START) == ""
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
+    assert main_text.extract(f"<article><p>We know {formula} by now.</p></article>", START) == "We know E=m by now."
+
+
+def test_article_of_one_sentence():
+    menu = "<ul>" + "<li><a href='#'>Go there</a></li>" * 8 + "</ul>"
+    page = f"<body><div>{menu}</div><div><p>The office is closed today.</p></div><footer>© me</footer></body>"
+    assert main_text.extract(page, START) == "The office is closed today."
+    assert main_text.extract(f"<body><div>{menu}</div><footer>© me</footer></body>", START) == ""
+
+
+def test_long_pages_take_seconds():
+    """Made up for the test: unclosed paragraphs, and many sections that say little."""
+    began = time.process_time()
+    assert main_text.extract("<article>" + "<p>word" * 50_000, START) == " ".join(["word"] * 50_000)
+    rnd = random.Random(5)
+    parts = [f"<div>{' '.join(['word'] * rnd.randint(1, 12))}.</div>" + "<div><a href='#'>one two</a></div>" * rnd.randint(0, 2) for _ in range(20_000)]
+    main_text.extract("".join(parts), START)
+    assert time.process_time() - began < 20
+
+
 def test_cut_is_the_cheapest():
     rnd = random.Random(2)
     for _ in range(60):
