@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -37,6 +39,9 @@ HEX, TOKEN = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 HEX[list(ALPHABETS[1])] = True
 TOKEN[list(ALPHABETS[-1])] = True
 
+#: The bytes of each alphabet as a set and in order, and the place in it of every byte.
+TABLES = tuple((frozenset(a), np.frombuffer(a, np.uint8), np.array([a.find(b) for b in range(256)])) for a in ALPHABETS)
+
 #: Below this chance of their order under randomness, strings are patterned.
 PATTERNED = 0.001
 FOUND = "doc_id long, base array<struct<start:int,kind:int,`end`:int>>, tested array<struct<start:int,`end`:int,size_class:int,level:int>>"
@@ -48,10 +53,9 @@ def _normal_tail(z: float) -> float:
 
 def chance_of_text(token: bytes, frequencies: np.ndarray) -> float:
     """How likely text with these byte ``frequencies`` looks as random as ``token``; 1 for patterned strings."""
-    alphabet = next(a for a in ALPHABETS if set(token) <= set(a))
+    used = set(token)
+    alphabet, place = next(table[1:] for table in TABLES if used <= table[0])
     k, n = len(alphabet), len(token)
-    place = np.full(256, -1)
-    place[list(alphabet)] = np.arange(k)
     values = place[np.frombuffer(token, np.uint8)]
     uniform = ((np.bincount(values, minlength=k) - n / k) ** 2).sum() * k / n
     # order: runs above and below the middle, and correlation with the next character
@@ -65,7 +69,7 @@ def chance_of_text(token: bytes, frequencies: np.ndarray) -> float:
     serial = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) * math.sqrt(n)
     if 2 * _normal_tail(abs(runs - expected) / spread) < PATTERNED or 2 * _normal_tail(abs(serial)) < PATTERNED:
         return 1.0
-    p = frequencies[list(alphabet)] + 1e-9
+    p = frequencies[alphabet] + 1e-9
     p = p / p.sum()
     # the statistic is k / n times the number of ordered pairs of equal characters, and a constant
     pair, triple = (p**2).sum(), (p**3).sum()
@@ -113,12 +117,18 @@ def _scan(frequencies: np.ndarray):
                     if "AKIA" in own:
                         base[k] += [(m.start(), 1, m.end()) for m in ACCESS.finditer(own) if len(m[0]) >= SHORTEST["access"]]
                 part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                characters = np.cumsum((part & 0xC0) != 0x80, dtype=np.int64)  # up to each byte, over all of the stretch
+                before = lambda at: int(characters[at - 1]) if at else 0
+                known: dict[int, tuple[list[int], list[int]]] = {}
                 for kind, members in (("hex", HEX), ("random", TOKEN)):
                     for k, start, end in _runs(part, bounds, members, SHORTEST[kind]):
-                        shift = len(part[bounds[k] : start].tobytes().decode())
+                        shift = before(start) - before(bounds[k])
                         if kind == "hex":
                             base[a + k].append((shift, 2, shift + end - start))
-                        elif not any(s < shift + end - start and e > shift for s, _, e in base[a + k]):
+                            continue
+                        if k not in known:  # all base spans of the text are there by now
+                            known[k] = _reach(base[a + k])
+                        if not _overlaps(known[k], shift, shift + end - start):
                             chance = chance_of_text(part[start:end].tobytes(), frequencies)
                             level = min(int(-10 * math.log10(max(chance, 1e-60))), 600)
                             tested[a + k].append((shift, shift + end - start, int(math.log2(end - start)), level))
@@ -130,6 +140,18 @@ def _scan(frequencies: np.ndarray):
     return rows
 
 
+def _reach(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts of the spans in order, and how far those up to each one reach."""
+    ordered = sorted((s, e) for s, _, e in spans)
+    return [s for s, _ in ordered], list(accumulate((e for _, e in ordered), max))
+
+
+def _overlaps(known: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    starts, reach = known
+    at = bisect_left(starts, end)
+    return at > 0 and reach[at - 1] > start
+
+
 def _list(*names: str) -> pa.DataType:
     return pa.list_(pa.struct([(n, pa.int32()) for n in names]))
 

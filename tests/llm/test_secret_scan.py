@@ -4,9 +4,12 @@ All credentials here are made up for the test.
 """
 
 import random
+import time
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from skyledger.llm import secret_scan
 
 BASE = (
@@ -56,6 +59,19 @@ def test_text_is_rarely_taken_for_random(spark):
         assert sum(s.kind == secret_scan.KINDS.index("random") for r in spans if r.doc_id % 5 == size for s in r.spans) <= 0.01 * 400
 
 
+def test_long_text_full_of_tokens(spark):
+    """Made up for the test: each of two texts has 5 MB of long tokens, the second after an é."""
+    rnd = random.Random(4)
+    tokens = ["".join(rnd.choices("abcdefghijklmnop_", k=24)) if k % 4 else f"token = s3cr3t{k:08d}" for k in range(200_000)]
+    text = " ".join(tokens)
+    began = time.time()
+    docs = spark.createDataFrame([(1, text), (2, "é" + text), (2, "é" + text)], "doc_id long, text string").repartition(3)
+    rows = secret_scan.find_secrets(docs).select("doc_id", F.size("base").alias("n"), F.get("base", F.lit(49_999))["start"].alias("last")).collect()
+    at = text.index(tokens[-4])
+    assert sorted(map(tuple, rows)) == [(1, 50_000, at), (2, 50_000, at + 1), (2, 50_000, at + 1)]
+    assert time.time() - began < 90
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.find_secrets(docs).collect() == []
