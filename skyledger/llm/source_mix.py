@@ -92,7 +92,9 @@ def draw_slots(sources: DataFrame, block_words: int, shard_slots: int, max_repea
     counts = whole.unionByName(_won(known, shards, round(total), count, total, seed)).groupBy("source_no", "shard").agg(F.first("blocks").alias("blocks"), F.sum("slots").alias("slots"))
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("slots").over(earlier), F.lit(0))
-    turns = counts.withColumn("first", first).where("slots > 0").select("shard", "source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("turn"))
+    # a few rows become all slots of the mix: dealt out first, or one task would write them all
+    counts = counts.withColumn("first", first).where("slots > 0").repartition(shards, "shard")
+    turns = counts.select("shard", "source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("turn"))
     # a source drawn beyond its most repeats leaves those few slots empty
     turns = turns.withColumn("pass", F.floor(F.col("turn") / F.col("blocks"))).where(F.col("pass") < max_repeats)
     return turns.select("source_no", _permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), F.col("pass")).alias("block"), "pass", "shard")
