@@ -9,9 +9,8 @@ prefix) must therefore have something in common:
   are indexed, and the prefix is extended until a pair must be shared as well.
 
 Documents that share an index entry fall into one cluster, and within a cluster
-all overlaps are counted exactly. What leaves a task is at most one link per
-document, never the pairs of a group; a cluster too large for a task is split into
-blocks that are compared pairwise.
+overlaps are counted exactly (see ``cluster_links``). What leaves a task is at most
+one link per document, never the pairs of a group.
 
 Most documents resemble no other. They are recognised early: a set with more
 tokens of its own than it may miss has no partner.
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import repeated_passages as rp
 from skyledger.llm import text_arrays as ta
+from skyledger.llm.cluster_links import grouped_rows, linked_groups, similar_sets
 from skyledger.llm.components import connected_components
 from skyledger.llm.expressions import let
 from skyledger.session import cut_lineage
@@ -36,7 +36,7 @@ from skyledger.session import cut_lineage
 OWN_TOKEN_PART = 0.3
 #: Documents that may share a token before it counts as frequent.
 RARE = 8
-#: Most tokens and sets in one block of a cluster.
+#: Most tokens and sets that one task compares.
 BLOCK_TOKENS, BLOCK_SETS = 400_000, 1_000
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -137,46 +137,6 @@ def _index_entries(missing: Column, apart: Column) -> Column:
     return let(n_rare, lambda n: let(F.slice("ranked", 1, n), lambda rare: let(F.slice("ranked", n + 1, F.size("ranked")), lambda frequent: entries(rare, frequent))))
 
 
-def _links(threshold_percent: int):
-    """For applyInArrow over a pair of blocks: ties each set to the first of those it is linked with here."""
-
-    def links(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        nodes = np.asarray(group.column("node"))
-        lists = group.column("tokens").combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        size = np.asarray(lists.value_lengths()).astype(np.int64)
-        m = len(nodes)
-        tokens, token = np.unique(np.asarray(lists.flatten()), return_inverse=True)
-        owner = np.repeat(np.arange(m), size)
-        shared = np.bincount(token, minlength=len(tokens)) > 1
-        column = np.cumsum(shared) - 1
-        token, owner = column[token[shared[token]]], owner[shared[token]]
-        order = np.argsort(token, kind="stable")
-        token, owner = token[order], owner[order]
-        overlap = np.zeros((m, m), np.float32)
-        step = max(64, 4_000_000 // m)
-        for low in range(0, int(shared.sum()), step):
-            a, b = np.searchsorted(token, (low, low + step))
-            part = np.zeros((m, min(step, int(shared.sum()) - low)), np.float32)
-            part[owner[a:b], token[a:b] - low] = 1
-            overlap += part @ part.T
-        union = size[:, None] + size[None, :] - overlap
-        linked = 100 * overlap >= threshold_percent * union
-        root = np.full(m, -1)
-        for k in range(m):
-            if root[k] < 0:
-                front = np.array([k])
-                root[k] = k
-                while len(front):
-                    front = np.flatnonzero(linked[front].any(axis=0) & (root < 0))
-                    root[front] = k
-        tied = root != np.arange(m)
-        return pa.table({"a": nodes[tied], "b": nodes[root[tied]]})
-
-    return links
-
-
 def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The group of near-duplicates that each row belongs to.
 
@@ -221,28 +181,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_co
     clusters = connected_components(entries.join(centre, "entry").select(F.col("node").alias("a"), "b"))
 
     placed = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    placed = placed.join(lists, "node")
-    blocks = placed.groupBy("root").agg(
-        F.greatest(F.ceil(F.sum(F.size("tokens")) / BLOCK_TOKENS), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("one"), F.greatest(block, k).alias("other")))
-    spread = placed.join(blocks, "root").select("root", "node", "tokens", F.inline(pairs))
-    links = spread.groupBy("root", "one", "other").applyInArrow(_links(percent), "a long, b long")
-    groups = connected_components(links)
-
-    grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "id", "text_key")
-    least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"), F.min(row).alias("first"))
-    alone = F.col("n_shingles") == 0
-    return grouped.join(least, "root", "left").select(
-        "doc_id",
-        "id",
-        "text_key",
-        "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
-        (alone | (row == F.col("first"))).alias("is_first"),
-    )
+    load = F.greatest(F.size("tokens") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))
+    return grouped_rows(members, linked_groups(placed.join(lists, "node"), load, similar_sets(percent)))
 
 
 def drop_similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
