@@ -109,6 +109,7 @@ def grouped_rows(members: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "id", "text_key")
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"), F.min(row).alias("first"))
+    least = cut_lineage(least, "first_of_groups")  # written first, so that the join can split a large group
     alone = F.col("n_shingles") == 0
     return grouped.join(least, "root", "left").select(
         "doc_id",
