@@ -28,7 +28,7 @@ def profiles(spark, rows):
             "loyalty_number": n, "loyalty_card": card, "province": province, "country": "Canada", "clv": 1.0,
             "enrollment_year": joined[0], "enrollment_month": joined[1],
             "cancellation_year": left and left[0], "cancellation_month": left and left[1],
-        }
+        }
         full.append(tuple(known.get(c) for c in names))
     return spark.createDataFrame(full, TABLES["loyalty_history"])
 
@@ -87,7 +87,7 @@ def test_scorecard_counts_members_between_joining_and_leaving(spark):
         spark,
         [(1, "Vega", "ON", (2015, 1), (2020, 2)), (1, "Vega", "ON", (2015, 1), (2020, 2)), (2, None, "ON", (2020, 2), None),
          (3, "Vega", "BC", (2016, 1), (2017, 1)), (4, "Lyra", "BC", (2021, 1), None)],
-    )
+    )
     rows = [(1, 2020, 2, 3, 1, 0, LONG_AGO), (1, 2020, 3, 9, 1, 0, LONG_AGO), (2, 2020, 3, 0, 1, 0, LONG_AGO)]
     got = scorecard.retention_scorecard(flown(spark, rows), history, months(spark, 2020, 2020)).collect()
     card = {(r.year_month, r.level, r.loyalty_card, r.province): (r.total_customers, r.active_customers, r.retention_rate, r.total_flights) for r in got}
@@ -111,7 +111,7 @@ def test_balances_are_carried_forward(spark):
     assert got == {
         ("Vega", "2020-02"): (0, 100, 30, 0, 70), ("Vega", "2020-03"): (70, 0, 0, 0, 70), ("Vega", "2020-04"): (70, 0, 0, 50, 120),
         (None, "2020-02"): (0, 0, 0, 0, 0), (None, "2020-03"): (0, 0, 0, 0, 0), (None, "2020-04"): (0, 7, 0, 0, 7),
-    }
+    }
 
 
 def test_last_balance_is_the_liability(spark, sf0001):
