@@ -111,7 +111,7 @@ def grouped_rows(members: DataFrame, groups: DataFrame) -> DataFrame:
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"), F.min(row).alias("first"))
     least = cut_lineage(least, "first_of_groups")  # written first, so that the join can split a large group
     alone = F.col("n_shingles") == 0
-    return grouped.join(least, "root", "left").select(
+    return grouped.join(least.hint("merge"), "root", "left").select(
         "doc_id",
         "id",
         "text_key",

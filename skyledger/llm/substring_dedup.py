@@ -89,7 +89,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
     distinct = cut_lineage(rp.samples(shared), "distinct_stretches")
     # where only one stretch has an anchor, all its windows occur as often as the stretch itself
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    mixed = cut_lineage(mixed, "mixed_anchors")  # written first, so that the joins can split a common anchor
+    # written first, so that the joins can split a common anchor; anchors grow with the corpus and are never broadcast
+    mixed = cut_lineage(mixed, "mixed_anchors").hint("merge")
     compared = distinct.join(mixed, "anchor", "left_semi")
     windows = cut_lineage(rp.sampled_texts(texts, compared, "copies").mapInArrow(_window_hashes(width), WINDOWS), "windows")
     common = windows.groupBy("hash_a", "hash_b").agg(F.sum("copies").alias("n")).where("n > 1").select("hash_a", "hash_b")

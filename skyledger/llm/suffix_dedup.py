@@ -123,8 +123,9 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str =
     distinct = cut_lineage(rp.samples(shared), "distinct_stretches")
     nbytes = F.sum(F.col("windows") + width - 1)
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.ceil(nbytes / BLOCK_BYTES).alias("blocks")).where("n > 1")
-    mixed = cut_lineage(mixed, "mixed_anchors")  # written first, so that the join can split a common anchor
-    compared = distinct.join(mixed.select("anchor", "blocks"), "anchor")
+    # written first, so that the join can split a common anchor; anchors grow with the corpus and are never broadcast
+    mixed = cut_lineage(mixed, "mixed_anchors")
+    compared = distinct.join(mixed.select("anchor", "blocks").hint("merge"), "anchor")
     pieces = rp.sampled_texts(texts, compared, "blocks").mapInArrow(_pieces(width), PIECES)
     own = F.pmod("digest_a", "blocks")
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("one"), F.greatest(own, k).alias("other")))
