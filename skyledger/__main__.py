@@ -18,7 +18,7 @@ import importlib
 import inspect
 import sys
 
-MODULES = ("churn", "retention", "segments", "reports", "trends", "activity", "quality", "exports", "batch", "upstream", "model", "steering")
+MODULES = ("churn", "retention", "segments", "reports", "trends", "activity", "quality", "exports", "batch", "upstream", "model", "steering", "membership")
 
 
 def jobs() -> dict:

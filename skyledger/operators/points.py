@@ -1,4 +1,4 @@
-"""Points as a liability: how it moves from month to month, and what may expire."""
+"""Points as a liability: how it moves, what may expire, and what members are still owed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import month_index
+from skyledger.functions import month_index, nan_to_null, safe_ratio
 from skyledger.functions.keys import index_to_key
 from skyledger.operators.prepare import members
 from skyledger.session import cut_lineage
@@ -70,3 +70,30 @@ def points_expiry_exposure(joined: DataFrame, as_of: dt.date = dt.date(2025, 1,
     per_member = cut_lineage(per_member.withColumn("exposed_points", exposed), "exposed_points")
     cards = per_member.groupBy(F.col("loyalty_card").alias("_card")).agg(F.sum("exposed_points").alias("tier_exposed_points"))
     return per_member.join(cards, F.col("loyalty_card").eqNullSafe(F.col("_card"))).drop("_card")
+
+
+def missing_points_credit(activity: DataFrame, history: DataFrame) -> DataFrame:
+    """Per member: kilometres flown for which no points were recorded, and what they are worth.
+
+    Their worth is what members with the same card earned per kilometre where points
+    were recorded. Rows are summed up per member before they meet the member's card.
+    """
+    points = nan_to_null(F.col("points_accumulated"))
+    missing = points.isNull()
+    rows = activity.where("loyalty_number IS NOT NULL AND distance > 0").dropDuplicates()
+    per_member = rows.groupBy("loyalty_number").agg(
+        F.count_if(missing).alias("uncredited_rows"),
+        F.sum(F.when(missing, F.col("distance")).otherwise(0)).alias("uncredited_distance"),
+        F.sum(points).alias("credited_points"),
+        F.sum(F.when(~missing, F.col("distance"))).alias("credited_distance"),
+    )
+    cards = members(history).select("loyalty_number", "loyalty_card")
+    per_member = cut_lineage(per_member.join(cards, "loyalty_number"), "credited_points")
+    rates = per_member.groupBy(F.col("loyalty_card").alias("_card")).agg(
+        safe_ratio(F.sum("credited_points"), F.sum("credited_distance")).alias("rate")
+    )
+    owed = per_member.where("uncredited_rows > 0").join(rates, F.col("loyalty_card").eqNullSafe(F.col("_card")))
+    return owed.select(
+        "loyalty_number", "loyalty_card", "uncredited_rows", "uncredited_distance",
+        (F.col("uncredited_distance") * F.col("rate")).alias("owed_points"),
+    )
