@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from statistics import NormalDist
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -39,45 +40,50 @@ HEX, TOKEN = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 HEX[list(ALPHABETS[1])] = True
 TOKEN[list(ALPHABETS[-1])] = True
 
-#: The bytes of each alphabet as a set and in order, and the place in it of every byte.
-TABLES = tuple((frozenset(a), np.frombuffer(a, np.uint8), np.array([a.find(b) for b in range(256)])) for a in ALPHABETS)
+#: A bit for each alphabet that holds a byte, and the place in each alphabet of every byte.
+MEMBERS = np.array([sum((b in a) << k for k, a in enumerate(ALPHABETS)) for b in range(256)], np.uint8)
+PLACES = np.array([[a.find(b) for b in range(256)] for a in ALPHABETS])
+SIZES = np.array([len(a) for a in ALPHABETS])
 
 #: Below this chance of their order under randomness, strings are patterned.
 PATTERNED = 0.001
+MOST_DEVIATION = NormalDist().inv_cdf(1 - PATTERNED / 2)
 FOUND = "doc_id long, base array<struct<start:int,kind:int,`end`:int>>, tested array<struct<start:int,`end`:int,size_class:int,level:int>>"
 
 
-def _normal_tail(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2))
+def chances_of_text(data: np.ndarray, bounds: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """How likely text with these byte ``frequencies`` looks as random as each token; 1 for patterned ones.
 
-
-def chance_of_text(token: bytes, frequencies: np.ndarray) -> float:
-    """How likely text with these byte ``frequencies`` looks as random as ``token``; 1 for patterned strings."""
-    used = set(token)
-    alphabet, place = next(table[1:] for table in TABLES if used <= table[0])
-    k, n = len(alphabet), len(token)
-    values = place[np.frombuffer(token, np.uint8)]
-    uniform = ((np.bincount(values, minlength=k) - n / k) ** 2).sum() * k / n
+    The tokens lie end to end in ``data``; ``bounds`` has their first bytes and the length.
+    """
+    heads, n = bounds[:-1], np.diff(bounds)
+    total = lambda values: np.add.reduceat(values, heads, dtype=np.float64)
+    fitting = np.bitwise_and.reduceat(MEMBERS[data], heads)
+    narrowest = np.argmax(fitting[:, None] >> np.arange(len(ALPHABETS)) & 1, axis=1)
+    k, token = SIZES[narrowest], np.repeat(np.arange(len(n)), n)
+    values = PLACES[narrowest[token], data]
+    counts = np.bincount(token * SIZES.max() + values, minlength=len(n) * SIZES.max()).reshape(len(n), -1)
+    uniform = (counts.astype(np.float64) ** 2).sum(axis=1) * k / n - n
     # order: runs above and below the middle, and correlation with the next character
-    high = values >= k / 2
-    ups = int(high.sum())
-    if not 0 < ups < n:
-        return 1.0
-    runs, expected = 1 + int((high[1:] != high[:-1]).sum()), 1 + 2 * ups * (n - ups) / n
-    spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
-    centred = values - values.mean()
-    serial = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) * math.sqrt(n)
-    if 2 * _normal_tail(abs(runs - expected) / spread) < PATTERNED or 2 * _normal_tail(abs(serial)) < PATTERNED:
-        return 1.0
-    p = frequencies[alphabet] + 1e-9
-    p = p / p.sum()
+    inner = np.ones(len(data), bool)
+    inner[heads] = False
+    high = values >= k[token] / 2
+    ups = total(high)
+    runs, expected = 1 + total(inner & (high != np.roll(high, 1))), 1 + 2 * ups * (n - ups) / n
+    spread = np.sqrt(np.maximum((expected - 1) * (expected - 2) / (n - 1), 1e-9))
+    centred = values - (total(values) / n)[token]
+    serial = total(inner * centred * np.roll(centred, 1)) / np.maximum(total(centred**2), 1e-9) * np.sqrt(n)
+    ordered = (ups == 0) | (ups == n) | (np.abs(runs - expected) > MOST_DEVIATION * spread) | (np.abs(serial) > MOST_DEVIATION)
+
+    shares = [frequencies[list(a)] + 1e-9 for a in ALPHABETS]
+    pair, triple = (np.array([((p / p.sum()) ** power).sum() for p in shares])[narrowest] for power in (2, 3))
     # the statistic is k / n times the number of ordered pairs of equal characters, and a constant
-    pair, triple = (p**2).sum(), (p**3).sum()
     mean = k - n + (n - 1) * k * pair
     variance = (k / n) ** 2 * 2 * n * (n - 1) * (pair - pair**2 + 2 * (n - 2) * (triple - pair**2))
     # a cube root makes the skewed statistic nearly normal (Wilson and Hilferty)
     spread = variance / (9 * mean**2) + 1e-9
-    return _normal_tail((1 - spread - (max(uniform, 0.0) / mean) ** (1 / 3)) / math.sqrt(spread))
+    deviation = (1 - spread - (np.maximum(uniform, 0) / mean) ** (1 / 3)) / np.sqrt(2 * spread)
+    return np.where(ordered, 1.0, [0.5 * math.erfc(z) for z in deviation.tolist()])
 
 
 def byte_counts(texts: DataFrame) -> np.ndarray:
@@ -120,6 +126,7 @@ def _scan(frequencies: np.ndarray):
                 characters = np.cumsum((part & 0xC0) != 0x80, dtype=np.int64)  # up to each byte, over all of the stretch
                 before = lambda at: int(characters[at - 1]) if at else 0
                 known: dict[int, tuple[list[int], list[int]]] = {}
+                tokens: list[tuple[int, int, int, int]] = []
                 for kind, members in (("hex", HEX), ("random", TOKEN)):
                     for k, start, end in _runs(part, bounds, members, SHORTEST[kind]):
                         shift = before(start) - before(bounds[k])
@@ -129,9 +136,9 @@ def _scan(frequencies: np.ndarray):
                         if k not in known:  # all base spans of the text are there by now
                             known[k] = _reach(base[a + k])
                         if not _overlaps(known[k], shift, shift + end - start):
-                            chance = chance_of_text(part[start:end].tobytes(), frequencies)
-                            level = min(int(-10 * math.log10(max(chance, 1e-60))), 600)
-                            tested[a + k].append((shift, shift + end - start, int(math.log2(end - start)), level))
+                            tokens.append((start, end, a + k, shift))
+                for k, *span in _tested(part, tokens, frequencies):
+                    tested[k].append(tuple(span))
                 texts.clear()
             named = lambda rows, names: [[dict(zip(names, s, strict=True)) for s in sorted(r)] for r in rows]
             columns = [batch.column("doc_id"), pa.array(named(base, ("start", "kind", "end")), _list("start", "kind", "end")), pa.array(named(tested, ("start", "end", "size_class", "level")), _list("start", "end", "size_class", "level"))]
@@ -140,6 +147,19 @@ def _scan(frequencies: np.ndarray):
     return rows
 
 
+def _tested(data: np.ndarray, tokens: list[tuple[int, int, int, int]], frequencies: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """Row, start and end in characters, size class and level of each token (start, end, row and place in characters)."""
+    start, end, row, place = np.array(tokens, np.int64).reshape(-1, 4).T
+    size = end - start
+    bounds = np.concatenate(([0], np.cumsum(size)))
+    for a, b in ta.chunks(bounds):
+        own = bounds[a : b + 1] - bounds[a]
+        chance = chances_of_text(data[np.repeat(start[a:b] - own[:-1], size[a:b]) + np.arange(own[-1])], own, frequencies)
+        level = np.minimum(-10 * np.log10(np.maximum(chance, 1e-60)), 600).astype(np.int64)
+        size_class = np.frexp(size[a:b])[1] - 1
+        yield from zip(*(x.tolist() for x in (row[a:b], place[a:b], place[a:b] + size[a:b], size_class, level)), strict=True)
+
+
 def _reach(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
     """Starts of the spans in order, and how far those up to each one reach."""
     ordered = sorted((s, e) for s, _, e in spans)

@@ -8,6 +8,7 @@ import time
 import re
 import string
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from skyledger.llm import secret_scan
@@ -48,6 +49,19 @@ def test_known_forms_and_random_strings(spark):
     assert len(extra.keys() - hidden.keys()) <= 2
 
 
+def test_tokens_do_not_influence_each_other():
+    """Made up for the test: random, patterned and single-character tokens of several alphabets."""
+    rnd = random.Random(5)
+    tokens = ["".join(rnd.choices(rnd.choice(["0", "ab", string.digits, string.ascii_letters, "abcdef0123", "etaoin_-"]), k=rnd.randint(20, 90))) for _ in range(500)]
+    tokens += ["0123456789" * 4, string.ascii_letters]
+    raw = [np.frombuffer(t.encode(), np.uint8) for t in tokens]
+    shares = np.bincount(np.concatenate(raw), minlength=256) / sum(map(len, raw))
+    together = secret_scan.chances_of_text(np.concatenate(raw), np.cumsum([0, *map(len, raw)]), shares)
+    alone = [secret_scan.chances_of_text(r, np.array([0, len(r)]), shares)[0] for r in raw]
+    assert np.allclose(together, alone, rtol=1e-9, atol=0)
+    assert all(c == 1 for c, t in zip(together, tokens) if len(set(t)) == 1) and together[-2] == together[-1] == 1
+
+
 def test_text_is_rarely_taken_for_random(spark):
     """Made up for the test: strings drawn from the letter frequencies of the corpus itself, in five classes of lengths."""
     rnd = random.Random(3)
