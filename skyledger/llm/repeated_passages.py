@@ -159,13 +159,13 @@ def sha256(column: str) -> Column:
     return F.sha2(F.col(column).cast("binary"), 256)
 
 
-def sampled_texts(texts: DataFrame, chosen: DataFrame, carried: str) -> DataFrame:
+def sampled_texts(texts: DataFrame, chosen: DataFrame, *carried: str) -> DataFrame:
     """text and the list of chosen stretches to look at in it, for each text that has any.
 
-    Each stretch brings its place, anchor and digests, and the column ``carried``.
+    Each stretch brings its place, anchor and digests, and the columns ``carried``.
     The lists grow with the corpus, so they are never broadcast.
     """
     wanted = chosen.groupBy("id", "text_key").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "digest_a", "digest_b", carried)).alias("stretches")
+        F.collect_list(F.struct("start", "windows", "anchor", "digest_a", "digest_b", *carried)).alias("stretches")
     )
     return texts.join(wanted.hint("merge"), ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("text", "stretches")

@@ -3,6 +3,11 @@
 Suffix arrays find the strings: shards of text that may share something are
 sorted by Larsson-Sadakane refinement, and Kasai's scan gives the common prefixes
 of neighbours. See ``repeated_passages`` for how texts come to share a shard.
+
+A text fragment that stands in very many places, such as a licence line, would
+make a shard too large to sort. Its stretches are dealt out again by longer
+fragments, which reach into what surrounds it, until every shard is small. The
+work so grows with the text, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -20,12 +25,12 @@ from skyledger.llm import text_arrays as ta
 from skyledger.session import cut_lineage
 
 #: Bytes that are sorted together where anchors are small, and the most that one
-#: anchor brings as one block. Larger anchors are split and their blocks paired.
-SHARD_BYTES, BLOCK_BYTES = 60_000, 300_000
+#: anchor may bring. Stretches of larger anchors are dealt out by longer ones.
+SHARD_BYTES, ANCHOR_BYTES = 60_000, 300_000
 #: Bytes held by a task before it works them off.
 HELD_BYTES = 500_000
 
-PIECES = "anchor long, digest_a long, digest_b long, blocks long, piece binary"
+PIECES = "anchor long, digest_a long, digest_b long, piece binary"
 SPANS = "digest_a long, digest_b long, spans array<struct<`from`:int,`to`:int>>"
 KEPT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
@@ -35,12 +40,12 @@ def _pieces(width: int):
         for batch in ta.small_batches(batches):
             data, offsets = ta.byte_view(batch.column("text"))
             lists = batch.column("stretches")
-            start, windows, anchor, digest_a, digest_b, blocks = (lists.flatten().field(i) for i in range(6))
+            start, windows, anchor, digest_a, digest_b = (lists.flatten().field(i) for i in range(5))
             begin = np.asarray(start) + np.repeat(offsets[:-1], np.asarray(lists.value_lengths()))
             end = begin + np.asarray(windows) + width - 1
             raw = data.tobytes()
             cut = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([anchor, digest_a, digest_b, blocks, cut], ["anchor", "digest_a", "digest_b", "blocks", "piece"])
+            yield pa.RecordBatch.from_arrays([anchor, digest_a, digest_b, cut], ["anchor", "digest_a", "digest_b", "piece"])
 
     return rows
 
@@ -65,28 +70,27 @@ def _found(parts: list[pa.RecordBatch], shard_of: np.ndarray, width: int) -> pa.
 
 
 def _spans(width: int):
-    """For mapInArrow over pieces ordered by group: the repeated spans of each piece."""
+    """For mapInArrow over pieces ordered by anchor: the repeated spans of each piece."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         shards: list[np.ndarray] = []
         last, shard, shard_size, held_size = None, 0, 0, 0
         for batch in batches:
-            keys = np.stack([np.asarray(batch.column(c)) for c in ("anchor", "one", "other")], axis=1)
+            anchor = np.asarray(batch.column("anchor"))
             size = np.diff(ta.byte_view(batch.column("piece"))[1])
-            heads = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
-            for a, b in zip(heads, np.append(heads[1:], len(keys)), strict=True):
-                group, nbytes = tuple(keys[a]), int(size[a:b].sum())
-                if group != last:
+            heads = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+            for a, b in zip(heads, np.append(heads[1:], len(anchor)), strict=True):
+                nbytes = int(size[a:b].sum())
+                if anchor[a] != last:
                     if held_size >= HELD_BYTES:
                         yield _found(held, np.concatenate(shards), width)
                         held, shards, held_size, shard_size = [], [], 0, 0
-                    # pairs of blocks of one anchor hold the same pieces, so they stay apart
-                    if shard_size + nbytes > SHARD_BYTES or (last and last[0] == group[0]):
+                    if shard_size + nbytes > SHARD_BYTES:
                         shard, shard_size = shard + 1, 0
                 held.append(batch.slice(a, b - a))
                 shards.append(np.full(b - a, shard))
-                last, shard_size, held_size = group, shard_size + nbytes, held_size + nbytes
+                last, shard_size, held_size = anchor[a], shard_size + nbytes, held_size + nbytes
         if held:
             yield _found(held, np.concatenate(shards), width)
 
@@ -108,6 +112,40 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def _repeated_spans(texts: DataFrame, width: int, gram: int) -> DataFrame:
+    """id, text_key, spans: the repeated bytes of each text that has any.
+
+    Anchors are ``gram`` bytes long. In the end a window is its own anchor, and
+    counting equal stretches decides alone, so this always comes to an end.
+    """
+    shared = rp.shared_stretches(texts, width, gram, words=False)
+    distinct = cut_lineage(rp.samples(shared), "distinct_stretches")
+    # equal stretches enter the suffix arrays once; all that occurs twice is repeated throughout
+    repeated = distinct.where("copies > 1").selectExpr(
+        "digest_a", "digest_b", f"array(named_struct('from', 0, 'to', int(windows + {width - 1}))) AS spans"
+    )
+    if gram < width:
+        nbytes = F.sum(F.col("windows") + width - 1)
+        mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), nbytes.alias("bytes")).where("n > 1")
+        # written first, so that the join can split a common anchor; anchors grow with the corpus and are never broadcast
+        mixed = cut_lineage(mixed.select("anchor", (F.col("bytes") > ANCHOR_BYTES).alias("common")), "mixed_anchors")
+
+        def pieces(anchors: DataFrame) -> DataFrame:
+            compared = distinct.join(anchors.hint("merge"), "anchor", "left_semi")
+            return rp.sampled_texts(texts, compared).mapInArrow(_pieces(width), PIECES)
+
+        small = pieces(mixed.where("NOT common")).repartition("anchor").sortWithinPartitions("anchor")
+        repeated = repeated.unionByName(small.mapInArrow(_spans(width), SPANS))
+        common = mixed.where("common")
+        if not common.isEmpty():
+            finer = cut_lineage(pieces(common).selectExpr("digest_a AS id", "digest_b AS text_key", "piece AS text"), "common_stretches")
+            found = _repeated_spans(finer, width, width - (width - gram) // 4)
+            repeated = repeated.unionByName(found.selectExpr("id AS digest_a", "text_key AS digest_b", "spans"))
+    repeated = repeated.groupBy("digest_a", "digest_b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # written first, so that the join can split a stretch that many texts have
+    return rp.spans_by_text(shared, cut_lineage(repeated, "repeated_spans"))
+
+
 def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every byte that lies in a string of ``width`` bytes found more than once.
 
@@ -119,26 +157,6 @@ def remove_repeated_strings(docs: DataFrame, width: int = 400, id_column: str =
     names cannot clash.
     """
     texts = rp.keyed(docs, id_column, text_column)
-    shared = rp.shared_stretches(texts, width, gram=max(1, width // 3), words=False)
-    distinct = cut_lineage(rp.samples(shared), "distinct_stretches")
-    nbytes = F.sum(F.col("windows") + width - 1)
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.ceil(nbytes / BLOCK_BYTES).alias("blocks")).where("n > 1")
-    # written first, so that the join can split a common anchor; anchors grow with the corpus and are never broadcast
-    mixed = cut_lineage(mixed, "mixed_anchors")
-    compared = distinct.join(mixed.select("anchor", "blocks").hint("merge"), "anchor")
-    pieces = rp.sampled_texts(texts, compared, "blocks").mapInArrow(_pieces(width), PIECES)
-    own = F.pmod("digest_a", "blocks")
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least(own, k).alias("one"), F.greatest(own, k).alias("other")))
-    spread = pieces.select("anchor", "digest_a", "digest_b", "piece", F.inline(pairs))
-    found = (
-        spread.repartition("anchor", "one", "other").sortWithinPartitions("anchor", "one", "other").mapInArrow(_spans(width), SPANS)
-    )
-    # equal stretches entered the suffix arrays once; all that occurs twice is repeated throughout
-    whole = distinct.where("copies > 1").selectExpr(
-        "digest_a", "digest_b", f"array(named_struct('from', 0, 'to', int(windows + {width - 1}))) AS spans"
-    )
-    repeated = found.unionByName(whole).groupBy("digest_a", "digest_b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    # written first, so that the join can split a stretch that many texts have
-    repeated = cut_lineage(repeated, "repeated_spans")
-    marked = texts.join(rp.spans_by_text(shared, repeated).hint("merge"), ["id", "text_key"], "left")
+    spans = _repeated_spans(texts, width, gram=max(1, width // 3))
+    marked = texts.join(spans.hint("merge"), ["id", "text_key"], "left")
     return marked.select("doc_id", "text", "spans").mapInArrow(_cut, KEPT)

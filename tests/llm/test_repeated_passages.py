@@ -55,10 +55,10 @@ def without_repeated_bytes(texts: list[str | None], width: int) -> list[tuple[in
     return out
 
 
-@pytest.mark.parametrize(("width", "block"), [(30, None), (100, None), (100, 500)])
-def test_byte_strings_match_brute_force(spark, width, block, monkeypatch):
-    if block:  # anchors so common that their pieces are split over several blocks
-        monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", block)
+@pytest.mark.parametrize(("width", "most"), [(30, None), (100, None), (100, 500), (100, 1)])
+def test_byte_strings_match_brute_force(spark, width, most, monkeypatch):
+    if most:  # anchors so common that their stretches are dealt out by longer ones, at 1 down to single windows
+        monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", most)
     texts = invented_texts(width)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = suffix_dedup.remove_repeated_strings(docs, width).collect()
