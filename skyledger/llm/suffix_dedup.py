@@ -139,7 +139,8 @@ def _repeated_spans(texts: DataFrame, width: int, gram: int) -> DataFrame:
         common = mixed.where("common")
         if not common.isEmpty():
             finer = cut_lineage(pieces(common).selectExpr("digest_a AS id", "digest_b AS text_key", "piece AS text"), "common_stretches")
-            found = _repeated_spans(finer, width, width - (width - gram) // 4)
+            # nearly whole windows first, then single ones: three levels at most for widths to 1,000
+            found = _repeated_spans(finer, width, width - (width - gram) // 32)
             repeated = repeated.unionByName(found.selectExpr("id AS digest_a", "text_key AS digest_b", "spans"))
     repeated = repeated.groupBy("digest_a", "digest_b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     # written first, so that the join can split a stretch that many texts have
