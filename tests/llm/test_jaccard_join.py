@@ -69,6 +69,18 @@ def test_first_of_each_group_stays(spark):
     assert {r.root for r in kept.collect()} == {"b", "d", "e", None}
 
 
+def test_copies_of_a_lone_text_are_not_compared(spark, monkeypatch):
+    """Equal sets are one node: copies that resemble no other text need no tokens read again."""
+    written = {}
+    keep = jaccard_join.cut_lineage
+    monkeypatch.setattr(jaccard_join, "cut_lineage", lambda df, name: written.setdefault(name, keep(df, name)))
+    texts = [" ".join(f"{name}{i}" for i in range(400)) for name in "abc"]  # made up for the test
+    docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(12)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_texts(docs).collect()}
+    assert got == {i: i % 3 for i in range(12)}
+    assert written["open_sets"].count() == 0
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_texts(docs).collect() == []
