@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -91,3 +92,18 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, rnd.randint(101, 200)) for _ in range(50)] + [(300, 300), (500, 400)]
     got = {(r.node, r.root) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(1, 41)} | {(b, 100) for a, b in edges if a == 100} | {(500, 400)}
+
+
+@pytest.mark.parametrize("tokens_of_a_task", [1_000_000, 7])
+def test_own_tokens(spark, tokens_of_a_task, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_TOKENS", tokens_of_a_task)
+    rng = random.Random(5)
+    sets = {rng.randrange(-(2**63), 2**63): [rng.choice((1, rng.randrange(2**62), rng.randrange(90) << 55)) for _ in range(rng.randrange(6))] for _ in range(200)}
+    rows = [(node, sorted(set(low)), len(set(low))) for node, low in sets.items()]
+    members = spark.createDataFrame(rows + rows[:50], "node long, low array<long>, n_shingles long").repartition(3)
+    found = jaccard_join.own_tokens(members)
+    owners = Counter(token for _, low, _ in rows for token in low)
+    expected = {node: own for node, low, _ in rows if (own := sum(owners[token] == 1 for token in low))}
+    assert {r.node: r.own for r in found.collect()} == expected
+    # tokens travel in lists, never as a row each
+    assert "explode" not in found._jdf.queryExecution().toString()
