@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import month_index, nan_to_null, safe_ratio
 from skyledger.functions.keys import index_to_key
-from skyledger.operators.prepare import members
+from skyledger.operators.prepare import distinct_activity, members
 from skyledger.session import cut_lineage
 
 
@@ -23,7 +23,7 @@ def points_liability_rollforward(activity: DataFrame, history: DataFrame) -> Dat
     booked = F.year("loaded_at") * 12 + F.month("loaded_at")
     regular = F.col("booked") == month_index("year", "month") + 1
     earned, redeemed = F.coalesce("points_accumulated", F.lit(0.0)), F.coalesce("points_redeemed", F.lit(0))
-    rows = activity.where(F.col("loyalty_number").isNotNull()).dropDuplicates().withColumn("booked", booked)
+    rows = distinct_activity(activity).withColumn("booked", booked)
     per_member = rows.groupBy("loyalty_number", "booked").agg(
         F.sum(F.when(regular, earned).otherwise(0.0)).alias("earned"),
         F.sum(F.when(regular, redeemed).otherwise(0)).alias("redeemed"),
@@ -80,7 +80,7 @@ def missing_points_credit(activity: DataFrame, history: DataFrame) -> DataFrame:
     """
     points = nan_to_null(F.col("points_accumulated"))
     missing = points.isNull()
-    rows = activity.where("loyalty_number IS NOT NULL AND distance > 0").dropDuplicates()
+    rows = distinct_activity(activity).where("distance > 0")
     per_member = rows.groupBy("loyalty_number").agg(
         F.count_if(missing).alias("uncredited_rows"),
         F.sum(F.when(missing, F.col("distance")).otherwise(0)).alias("uncredited_distance"),
