@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.config import CRITICAL_RISK, RETENTION_ADVICE, RfmChurnModel
 from skyledger.functions import month_index, percent
 from skyledger.operators.churn import activity_score, advice, rfm_category
-from skyledger.operators.prepare import members
+from skyledger.operators.prepare import ACTIVITY_KEY, distinct_activity, members
 
 #: What a change adds to a member's figures at date number ``at`` and later. ``last``
 #: is a month with flights, ``last_at`` one that a correction takes back before the
@@ -35,20 +35,20 @@ def _changes(activity: DataFrame, dates: list[dt.date], outcome_months: int) ->
     idx = month_index("year", "month")
     unknown = F.size(F.filter(known, lambda d: (d["month"] <= idx) | (d["day"] <= F.col("loaded_at"))))
     versions = (
-        activity.where(F.col("loyalty_number").isNotNull())
-        .dropDuplicates()
-        .select("loyalty_number", idx.alias("idx"), unknown.alias("at"), "total_flights", "points_accumulated")
-        .groupBy("loyalty_number", "idx", "at")
+        distinct_activity(activity)
+        .select(*ACTIVITY_KEY, unknown.alias("at"), "total_flights", "points_accumulated")
+        .groupBy(*ACTIVITY_KEY, "at")
         .agg(F.sum(F.coalesce("total_flights", F.lit(0))).alias("flights"), F.sum(F.coalesce("points_accumulated", F.lit(0.0))).alias("points"))
     )
-    order = Window.partitionBy("loyalty_number", "idx").orderBy("at")
+    order = Window.partitionBy(*ACTIVITY_KEY).orderBy("at")
     n, at, until = len(dates), F.col("at"), F.col("until")
     versions = versions.select(
         "*",
+        idx.alias("idx"),
         F.sum("flights").over(order).alias("so_far"),
         F.lead("at").over(order).alias("until"),
         F.row_number().over(order).alias("version"),
-        F.sum("flights").over(Window.partitionBy("loyalty_number", "idx")).alias("in_all"),
+        F.sum("flights").over(Window.partitionBy(*ACTIVITY_KEY)).alias("in_all"),
     )
     none = F.array().cast(f"array<{_struct_type()}>")
     stays = until.isNull() | (until >= n)
