@@ -51,3 +51,24 @@ def test_long_text_without_spaces():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert piece_tokens.encode_texts(docs, tokenizer_file(), ["doc_id"]).collect() == []
+
+
+def test_common_words_are_remembered_and_rare_ones_dropped(monkeypatch):
+    monkeypatch.setattr(piece_tokens, "MOST_WORDS", 50)
+    encoder = piece_tokens.load_vocabulary(tokenizer_file()).encoder()
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file())
+    for k in range(20):
+        given = [f"the common words {k * 100 + i}x" for i in range(30)]  # made up for the test
+        ids, ends = encoder.encode(given)
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t) for t in given]
+        assert k == 0 or encoder.again[encoder.index["▁common"]]
+        assert len(encoder.index) <= 50 + 33
+
+
+def test_kept_ids_travel_once(spark):
+    rows = spark.createDataFrame([(1, [5, 6]), (2, None), (3, [])], "doc_id long, tokens array<int>")
+    kept = piece_tokens.decode_tokens(rows, tokenizer_file(), ["doc_id", "tokens"])
+    assert kept._jdf.queryExecution().analyzed().children().head().output().length() == 1
+    apart = piece_tokens.decode_tokens(rows, tokenizer_file(), ["doc_id"])
+    texts = {r.doc_id: r.text for r in apart.select("row.doc_id", "text").collect()}
+    assert {r.row.doc_id: (r.row.tokens, r.text) for r in kept.collect()} == {1: ([5, 6], texts[1]), 2: (None, ""), 3: ([], "")}
